@@ -8,6 +8,7 @@ tables it needs and composes the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import profiles, reports, rfm, segments
 from tillsight.sources.tables import read_txn_lines
@@ -205,3 +206,128 @@ def customer_cluster_table(spark, data_dir):
     return out.select(
         "customer_id", "recency", "frequency", "monetary", "segment", "cluster", "description"
     )
+
+
+# ---------------------------------------------------------------- clustering
+
+
+def _points(spark, data_dir) -> DataFrame:
+    """Scored customers with standardized recency, frequency and monetary."""
+    from tillsight.operators.clustering import standardize
+
+    seg = customer_segments(spark, data_dir)
+    return standardize(seg, ["recency", "frequency", "monetary"]).checkpoint(eager=True)
+
+
+def kmeans_clusters(spark, data_dir):
+    from tillsight.operators.clustering import kmeans_labels
+
+    return kmeans_labels(_points(spark, data_dir))
+
+
+def ward_clusters(spark, data_dir):
+    from tillsight.operators.hierarchy import EXACT_MAX_LEAVES, ward_clusters as ward
+
+    return ward(_points(spark, data_dir), max_leaves=EXACT_MAX_LEAVES)
+
+
+def approx_ward_clusters(spark, data_dir):
+    from tillsight.operators.hierarchy import ward_clusters as ward
+
+    return ward(_points(spark, data_dir))
+
+
+def dbscan_clusters(spark, data_dir):
+    from tillsight.operators.density import dbscan_clusters as dbscan
+
+    return dbscan(_points(spark, data_dir), eps=0.5, min_samples=5)
+
+
+def dbscan_search(spark, data_dir):
+    from tillsight.operators.density import dbscan_search as search
+
+    table, _ = search(_points(spark, data_dir))
+    return table
+
+
+def silhouette_score(spark, data_dir):
+    from tillsight.operators.clustering import silhouette_score as sil
+
+    return sil(profiles.stand_in_clusters(_points(spark, data_dir)))
+
+
+def approx_silhouette(spark, data_dir):
+    from tillsight.operators.clustering import approx_silhouette as sil
+
+    return sil(profiles.stand_in_clusters(_points(spark, data_dir)))
+
+
+def rfm_kmeans_overview(spark, data_dir):
+    from tillsight.operators.clustering import rfm_kmeans_overview as overview
+
+    return overview(_tx(spark, data_dir))
+
+
+# ---------------------------------------------------------------- classifier inputs
+
+
+def labelled_customers(spark, data_dir) -> DataFrame:
+    """Scored customers with their six features and rule segment (the training set)."""
+    tx = _tx(spark, data_dir)
+    seg = rfm.rfm_segments(tx).select("customer_id", "segment")
+    feats = rfm.customer_features(tx)
+    return feats.join(seg, "customer_id", "inner").dropna().checkpoint(eager=True)
+
+
+def segment_label_index(spark, data_dir):
+    from tillsight.operators.sampling import segment_label_index as index
+
+    return index(customer_segments(spark, data_dir))
+
+
+def stratified_split(spark, data_dir):
+    from tillsight.operators.sampling import stratified_split as split
+
+    return split(labelled_customers(spark, data_dir)).select("customer_id", "segment", "is_test")
+
+
+def _training_part(spark, data_dir) -> DataFrame:
+    from tillsight.operators.sampling import stratified_split as split
+
+    return split(labelled_customers(spark, data_dir)).checkpoint(eager=True)
+
+
+def stratified_folds(spark, data_dir):
+    from tillsight.operators.sampling import stratified_folds as folds
+
+    train = _training_part(spark, data_dir).where(~F.col("is_test"))
+    return folds(train).select("customer_id", "segment", "fold")
+
+
+def class_balance(spark, data_dir):
+    from tillsight.operators.sampling import class_balance as balance
+
+    return balance(customer_segments(spark, data_dir))
+
+
+def smote_oversample(spark, data_dir):
+    from tillsight.operators.sampling import FEATURES, smote
+
+    return smote(labelled_customers(spark, data_dir)).select(
+        "customer_id", "segment", *FEATURES, "is_synthetic"
+    )
+
+
+def fit_segment_classifier(spark, data_dir):
+    from tillsight.operators.classifier import fit_pipeline, predict
+
+    split = _training_part(spark, data_dir)
+    model = fit_pipeline(split.where(~F.col("is_test")))
+    return predict(model, split.where(F.col("is_test"))).select("customer_id", "segment", "predicted")
+
+
+def classification_report(spark, data_dir):
+    from tillsight.operators.classifier import classification_report as report
+
+    seg = customer_segments(spark, data_dir)
+    return report(seg, "f_score", "m_score")
