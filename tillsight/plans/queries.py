@@ -200,12 +200,20 @@ def cluster_descriptions(spark, data_dir):
 
 
 def customer_cluster_table(spark, data_dir):
-    seg = customer_segments(spark, data_dir)
+    """Customers with their cluster and its description; also writes the CSV table and text lines."""
+    from tillsight.session import run_dir
+    from tillsight.sources.csv_files import write_lines, write_report
+
+    seg = customer_segments(spark, data_dir).checkpoint(eager=True)
     labelled = profiles.stand_in_clusters(seg)
-    out = profiles.attach_clusters(seg, labelled.select("customer_id", "cluster"))
-    return out.select(
+    out = profiles.attach_clusters(seg, labelled.select("customer_id", "cluster")).select(
         "customer_id", "recency", "frequency", "monetary", "segment", "cluster", "description"
     )
+    target = run_dir(spark, "customer_cluster_table")
+    write_report(out, f"{target}/customers")
+    desc = profiles.cluster_descriptions(profiles.cluster_profiles(labelled))
+    write_lines(profiles.description_lines(desc), f"{target}/cluster_descriptions")
+    return out
 
 
 # ---------------------------------------------------------------- clustering
@@ -331,3 +339,134 @@ def classification_report(spark, data_dir):
 
     seg = customer_segments(spark, data_dir)
     return report(seg, "f_score", "m_score")
+
+
+# ---------------------------------------------------------------- scoring requests
+
+
+def _requests(spark, data_dir) -> DataFrame:
+    from tillsight.sources.tables import SCORE_REQUESTS, read_table
+
+    return read_table(spark, data_dir, SCORE_REQUESTS)
+
+
+def validate_score_requests(spark, data_dir):
+    from tillsight.operators.scoring import validate_requests
+
+    return validate_requests(_requests(spark, data_dir))
+
+
+def request_features(spark, data_dir):
+    from tillsight.operators.scoring import request_features as features, validate_requests
+
+    return features(validate_requests(_requests(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- raw export lines
+
+
+def ingest_csv_drops(spark, data_dir):
+    """Parse the raw export lines, write the typed and quarantine tables, return per-line status."""
+    from tillsight.session import run_dir
+    from tillsight.sources.csv_files import ingest_csv_lines, ingest_summary, write_ingested
+    from tillsight.sources.tables import CSV_DROPS, read_table
+
+    parsed = ingest_csv_lines(read_table(spark, data_dir, CSV_DROPS)).checkpoint(eager=True)
+    write_ingested(parsed, run_dir(spark, "ingest_csv_drops"))
+    return ingest_summary(parsed)
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def sales_report_job(spark, data_dir):
+    from tillsight.plans import jobs
+    from tillsight.session import run_dir
+
+    return jobs.sales_report_job(_tx(spark, data_dir), run_dir(spark, "sales_report_job"))
+
+
+def segmentation_job(spark, data_dir):
+    from tillsight.plans import jobs
+    from tillsight.session import run_dir
+
+    return jobs.segmentation_job(_tx(spark, data_dir), run_dir(spark, "segmentation_job"))
+
+
+def trained_model_dir(spark, data_dir) -> str:
+    """Folder of the classifier trained on these tables, training it on first use.
+
+    The folder is keyed by a fingerprint of the transaction table, so later
+    queries (importances, predictions, batch scoring) reuse the tuned model.
+    """
+    from tillsight.plans import jobs
+    from tillsight.session import input_fingerprint, path_exists, shared_dir
+    from tillsight.sources.tables import TXN_LINES
+
+    path = f"{data_dir.rstrip('/')}/{TXN_LINES}.parquet"
+    out = f"{shared_dir(spark)}/segment_classifier/{input_fingerprint(spark, [path])}"
+    if not path_exists(spark, f"{out}/importances/_SUCCESS"):
+        jobs.training_job(_tx(spark, data_dir), out)
+    return out
+
+
+def training_job(spark, data_dir):
+    return spark.read.parquet(f"{trained_model_dir(spark, data_dir)}/report")
+
+
+def tune_segment_classifier(spark, data_dir):
+    return spark.read.parquet(f"{trained_model_dir(spark, data_dir)}/tuning")
+
+
+def feature_importances(spark, data_dir):
+    return spark.read.parquet(f"{trained_model_dir(spark, data_dir)}/importances")
+
+
+def predict_segments(spark, data_dir):
+    from tillsight.operators.classifier import load_model, predict
+
+    model = load_model(f"{trained_model_dir(spark, data_dir)}/model")
+    customers = labelled_customers(spark, data_dir)
+    return predict(model, customers).select("customer_id", "segment", "predicted")
+
+
+def batch_scoring_job(spark, data_dir):
+    from tillsight.plans import jobs
+    from tillsight.session import run_dir
+
+    model_dir = trained_model_dir(spark, data_dir)
+    return jobs.batch_scoring_job(_requests(spark, data_dir), f"{model_dir}/model", run_dir(spark, "batch_scoring"))
+
+
+# ---------------------------------------------------------------- streams over the line table
+
+
+def _stream_run(spark, name: str) -> tuple[str, str]:
+    from tillsight.session import run_dir
+
+    base = run_dir(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def streaming_rfm_upsert(spark, data_dir):
+    from tillsight.streaming import transactions as st
+
+    table, checkpoint = _stream_run(spark, "streaming_rfm_upsert")
+    st.customer_table_stream(st.read_line_stream(spark, data_dir), table, checkpoint)
+    return st.read_customer_table(spark, table)
+
+
+def streaming_monthly_revenue(spark, data_dir):
+    from tillsight.streaming import transactions as st
+
+    table, checkpoint = _stream_run(spark, "streaming_monthly_revenue")
+    st.monthly_revenue_stream(st.read_line_stream(spark, data_dir), table, checkpoint)
+    return st.read_monthly(spark, table)
+
+
+def streaming_location_category_units(spark, data_dir):
+    from tillsight.streaming import transactions as st
+
+    table, checkpoint = _stream_run(spark, "streaming_location_category_units")
+    st.location_category_units_stream(st.read_line_stream(spark, data_dir), table, checkpoint)
+    return st.read_units(spark, table)

@@ -34,3 +34,34 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of input paths with their sizes and modification times.
+
+    Used to key results cached in the shared folder to the data they came from.
+    """
+    import hashlib
+
+    parts = []
+    for path in paths:
+        p, fs = _fs_path(spark, path)
+        if fs.exists(p):
+            summary = fs.getContentSummary(p)
+            status = fs.getFileStatus(p)
+            parts.append(f"{path}|{summary.getLength()}|{status.getModificationTime()}")
+        else:
+            parts.append(f"{path}|missing")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
