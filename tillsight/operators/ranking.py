@@ -157,10 +157,16 @@ def exact_quantiles(
         )
         stacked = part if stacked is None else stacked.unionByName(part)
     counts = stacked.groupBy("__m", "__v").agg(F.count(F.lit(1)).alias("__c"))
+    summary = counts.groupBy("__m").agg(F.sum("__c").alias("n"), F.count(F.lit(1)).alias("d")).collect()
+    totals = {r["__m"]: r["n"] for r in summary}
     indexed = ordered_index(
-        counts, [("__v", True)], partition_cols=["__m"], running_sum_of="__c", running_col="__end"
+        counts,
+        [("__v", True)],
+        partition_cols=["__m"],
+        running_sum_of="__c",
+        running_col="__end",
+        n_rows=sum(r["d"] for r in summary),
     )
-    totals = {r["__m"]: r["n"] for r in counts.groupBy("__m").agg(F.sum("__c").alias("n")).collect()}
     wanted: dict[int, list[int]] = {}
     for m, n in totals.items():
         pos = set()
