@@ -180,7 +180,7 @@ def labelled_customers(tx: DataFrame) -> DataFrame:
     return rfm.customer_features(tx).join(seg, "customer_id", "inner").dropna()
 
 
-def training_job(tx: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 4) -> DataFrame:
+def training_job(tx: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Train, tune, evaluate and save the segment classifier.
 
     Writes the tuning table, the hold-out classification report, the feature
