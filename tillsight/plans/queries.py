@@ -376,6 +376,15 @@ def ingest_csv_drops(spark, data_dir):
     return ingest_summary(parsed)
 
 
+def ingest_file_summary(spark, data_dir):
+    """Per export file: lines landed, parsed, quarantined and the header spellings resolved."""
+    from tillsight.sources.csv_files import ingest_csv_lines, ingest_file_summary as summary
+    from tillsight.sources.tables import CSV_DROPS, read_table
+
+    lines = read_table(spark, data_dir, CSV_DROPS)
+    return summary(lines, ingest_csv_lines(lines))
+
+
 # ---------------------------------------------------------------- jobs
 
 
