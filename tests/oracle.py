@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -24,6 +25,9 @@ def _norm(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        # DuckDB hands dates to pandas as midnight timestamps.
+        v = pd.Timestamp(v)
     return v
 
 

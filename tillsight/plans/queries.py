@@ -184,6 +184,14 @@ def segment_monthly_revenue(spark, data_dir):
     return segments.segment_monthly_revenue(tx, rfm.rfm_segments(tx))
 
 
+def segment_migration(spark, data_dir):
+    """Customers moving between named segments from each month-end snapshot to the next."""
+    from tillsight.operators import migration
+
+    metrics = migration.monthly_customer_metrics(_tx(spark, data_dir))
+    return migration.segment_migration(migration.monthly_segments(metrics))
+
+
 # ---------------------------------------------------------------- cluster reports on score-derived labels
 
 
