@@ -184,6 +184,13 @@ def segment_monthly_revenue(spark, data_dir):
     return segments.segment_monthly_revenue(tx, rfm.rfm_segments(tx))
 
 
+def cohort_retention(spark, data_dir):
+    """Share of each first-purchase month's customers buying again in each later month."""
+    from tillsight.operators.retention import cohort_retention as retention
+
+    return retention(_tx(spark, data_dir))
+
+
 def segment_migration(spark, data_dir):
     """Customers moving between named segments from each month-end snapshot to the next."""
     from tillsight.operators import migration
