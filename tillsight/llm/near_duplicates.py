@@ -107,7 +107,7 @@ def weighted_shingles(text: bytes, weights: WordWeights) -> tuple[np.ndarray, np
 
 
 def band_keys(shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One 64-bit key for each band, and the samples as 32-bit numbers."""
+    """One 64-bit key for each band, and eight bits of every sample, packed in 64-bit numbers."""
     r, _, beta, multipliers, bands = _scheme()
     level = np.rint(np.log(weights) * _LEVELS).astype(np.int64)
     table, offset = _values.up_to(int(level.max())), level * _DRAWS
@@ -124,7 +124,7 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in range(BAND_ROWS):
         keys = mixed(keys * np.uint64(0xE7037ED1A0B428DB) + samples[bands[:, row]])
-    return keys.view(np.int64), samples.astype(np.uint32).view(np.int32)
+    return keys.view(np.int64), samples.astype(np.uint8).view(np.int64)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -180,7 +180,7 @@ def _band_texts(weights):
                 samples.append(s)
             kept = batch.select(["row_id", "text_key"]).columns
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(keys, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int32()))],
+                [*kept, pa.array(keys, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int64()))],
                 ["row_id", "text_key", "bands", "samples"],
             )
 
@@ -202,6 +202,12 @@ def _compare(weights, threshold):
     return run
 
 
+def _most_bits(threshold: float) -> int:
+    """Differing bits that 92 % of the pairs at the threshold stay below, and nearly all closer pairs."""
+    disagree = SAMPLES * (1 - threshold)
+    return math.ceil(4 * disagree + 1.4 * math.sqrt(16 * disagree * threshold + 2 * disagree))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are equal or alike.
 
@@ -210,9 +216,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     with that id).  Groups are the connected components of the pairs found.
 
     Equal texts are first taken together, so a group of copies of any size costs one
-    comparison.  In a band, all texts are compared with the smallest; a text unlike that
-    one is compared with the rest of the band where their samples agree enough.  Hence
-    every pair that shares a band is either compared or joined through a third text.
+    comparison.  In a band, all texts are compared with its pivot, the one that shares the
+    most bands.  A text unlike its pivot is compared with the others that met this pivot,
+    where their samples agree enough.  Hence every pair that shares a band is either compared
+    or joined through a third text.
 
     Documents without a word (null, empty, blank) are alone in their group.  Repeated
     rows fall into one group.  Other columns are not read.
@@ -220,12 +227,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text"), F.unhex(F.md5(text_col)).alias("text_key"))
     weights = spark.sparkContext.broadcast(word_weights(docs, text_col))
-    banded = written(rows.mapInArrow(_band_texts(weights), f"row_id {docs.schema[id_col].dataType.simpleString()}, text_key binary, bands array<bigint>, samples array<int>"), "bands")
+    banded = written(rows.mapInArrow(_band_texts(weights), f"row_id {docs.schema[id_col].dataType.simpleString()}, text_key binary, bands array<bigint>, samples array<bigint>"), "bands")
 
     texts = banded.where("bands is not null").groupBy("text_key").agg(F.min("row_id").alias("first_id"))
     in_band = banded.where("bands is not null").select("text_key", F.explode("bands").alias("band"))
-    shared = in_band.groupBy("band").agg(F.min("text_key").alias("pivot"), F.max("text_key").alias("other")).where("pivot <> other")
-    members = written(in_band.join(shared.select("band", "pivot"), "band").distinct(), "band_members")
+    shared = in_band.groupBy("band").agg(F.count("*").alias("n"), F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b")
+    members = written(in_band.join(shared.select("band", "n"), "band").distinct(), "band_members")
+    # The text that meets the most others is the likeliest original, and like the most of them.
+    reach = members.groupBy("text_key").agg(F.sum("n").alias("reach"))
+    pivots = members.join(reach, "text_key").groupBy("band").agg(F.max(F.struct("reach", "text_key")).alias("most"))
+    members = written(members.select("band", "text_key").join(pivots.select("band", F.col("most.text_key").alias("pivot")), "band"), "band_pivots")
 
     # The whole texts of those that share a band with another text, once each.
     alike = members.select("text_key").distinct()
@@ -239,16 +250,18 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
         both = pairs.join(a, "a").join(b, "b")
         return written(both.mapInArrow(_compare(weights, threshold), "a binary, b binary"), "links")
 
-    near = verified(members.where("text_key <> pivot").select(F.col("text_key").alias("a"), F.col("pivot").alias("b")).distinct())
-
-    unlike = members.where("text_key <> pivot").join(near, (F.col("text_key") == F.col("a")) & (F.col("pivot") == F.col("b")), "left_anti")
-    samples = banded.join(alike, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text_key", "samples")
-    x = unlike.join(samples, "text_key").select("band", "pivot", F.col("text_key").alias("a"), F.col("samples").alias("samples_a"))
-    y = members.where("text_key <> pivot").join(samples, "text_key").select("band", F.col("text_key").alias("b"), F.col("samples").alias("samples_b"))
-    # Four standard deviations below what a pair at the threshold shares.
-    least = math.floor(SAMPLES * threshold - 4 * math.sqrt(SAMPLES * threshold * (1 - threshold)))
-    agree = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda p, q: p == q), lambda same: same))
-    rest = x.join(y, (x.band == y.band) & (x.a != y.b) & (agree >= least)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    compared = members.where("text_key <> pivot").select(F.col("text_key").alias("a"), F.col("pivot").alias("b")).distinct()
+    near = verified(compared)
+
+    # Texts unlike their pivot may be like another text that met it.  Samples that disagree
+    # differ in half of their bits, so counting bits tells nearly how many disagree.
+    prints = banded.join(alike, "text_key", "left_semi").dropDuplicates(["text_key"]).select(F.col("text_key").alias("a"), "samples")
+    met = written(compared.join(near.withColumn("linked", F.lit(True)), ["a", "b"], "left").join(prints, "a"), "met_pivot")
+    x = met.where("linked is null").select(F.col("a").alias("x"), "b", F.col("samples").alias("of_x"))
+    y = met.select(F.col("a").alias("y"), "b", F.col("samples").alias("of_y"), "linked")
+    differ = sum((F.bit_count(F.col("of_x")[i].bitwiseXOR(F.col("of_y")[i])) for i in range(1, SAMPLES // 8)), F.bit_count(F.col("of_x")[0].bitwiseXOR(F.col("of_y")[0])))
+    once = F.col("linked").isNotNull() | (F.col("x") < F.col("y"))
+    rest = x.join(y, (x.b == y.b) & once & (differ <= _most_bits(threshold))).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     links = near.union(verified(rest))
 
     linked = components(links)
