@@ -74,3 +74,12 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert not frames_equal(once, twice, ["customer_id"])
     exp = duck(os.path.join(data_root(), "sf0.001")).sql(st.CUSTOMER_TABLE_SQL).df()
     assert not frames_equal(twice, exp, ["customer_id"])
+
+
+def test_table_stored_as_a_folder(spark, scratch):
+    lines = spark.read.parquet(os.path.join(data_root(), "sf0.001", "txn_lines.parquet"))
+    lines.repartition(3).write.parquet(os.path.join(scratch, "txn_lines.parquet"))
+    table = os.path.join(scratch, "month")
+    st.monthly_revenue_stream(st.read_line_stream(spark, scratch), table, os.path.join(scratch, "ck"))
+    exp = duck(os.path.join(data_root(), "sf0.001")).sql(reports.MONTHLY_REVENUE_SQL).df()
+    assert len(exp) and not frames_equal(st.read_monthly(spark, table).toPandas(), exp, ["month_year"])

@@ -1,33 +1 @@
 """Column-level helpers shared by the operators."""
-
-from tillsight.functions.columns import (
-    COUPON_SYNONYMS,
-    WEEKDAYS,
-    coupon_harmonized,
-    coupon_strict,
-    finite_double,
-    line_revenue,
-    line_total_strict,
-    month_year,
-    round_half_even,
-    strip_ws,
-    title_case,
-    weekday_name,
-    weektype,
-)
-
-__all__ = [
-    "COUPON_SYNONYMS",
-    "WEEKDAYS",
-    "coupon_harmonized",
-    "coupon_strict",
-    "finite_double",
-    "line_revenue",
-    "line_total_strict",
-    "month_year",
-    "round_half_even",
-    "strip_ws",
-    "title_case",
-    "weekday_name",
-    "weektype",
-]

@@ -27,6 +27,10 @@ COUPON_SYNONYMS = {
 }
 
 
+#: A decimal number as text, with an optional exponent.
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -73,24 +77,11 @@ def coupon_harmonized(c: str | Column = "coupon_status") -> Column:
 def finite_double(c: str | Column) -> Column:
     """Parse text as a finite decimal number; anything else is null.
 
-    ``try_cast`` alone keeps ``NaN`` and ``Infinity``; those count as missing.
+    A cast alone also reads ``NaN``, ``Infinity`` and numbers with a type letter such as ``41d``.
     """
-    d = strip_ws(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
-
-
-def line_revenue(cols: list[str]) -> Column:
-    """Sum of the given spend columns of a line, a null counting as 0 (decimal)."""
-    total = None
-    for name in cols:
-        term = F.coalesce(F.col(name), F.lit(0))
-        total = term if total is None else total + term
-    return total
-
-
-def line_total_strict(online: str = "online_spend", offline: str = "offline_spend") -> Column:
-    """Online plus offline spend of a line, null when either is null."""
-    return F.col(online) + F.col(offline)
+    text = strip_ws(c)
+    d = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def month_year(c: str | Column = "transaction_date") -> Column:

@@ -307,13 +307,13 @@ def approx_gst_stats(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def gst_rate_scale(tx: DataFrame) -> float:
-    """1/100 when the exact median rate exceeds 1 (rates given as percents), else 1."""
+def gst_rate_divisor(tx: DataFrame) -> float:
+    """100 when the exact median rate exceeds 1 (rates given as percents), else 1."""
     q = exact_quantiles(tx.select(_dbl(F.col("gst")).alias("g")), ["g"], [0.5])["g"]
     if q:
         lo, hi, frac = q[0]
         if lo + (hi - lo) * frac > 1:
-            return 0.01
+            return 100.0
     return 1.0
 
 
@@ -324,8 +324,7 @@ def with_gst_amount(tx: DataFrame) -> DataFrame:
     """
     if "gst_amount" in tx.columns:
         return tx.withColumn("gst_amount", _dbl(F.col("gst_amount")))
-    scale = gst_rate_scale(tx)
-    rate = _dbl(F.col("gst")) * F.lit(scale) if scale != 1.0 else _dbl(F.col("gst"))
+    rate = _dbl(F.col("gst")) / F.lit(gst_rate_divisor(tx))
     return tx.withColumn(
         "gst_amount", _dbl(F.col("online_spend") + F.col("offline_spend")) * rate
     )

@@ -16,18 +16,14 @@ from tillsight.sources.tables import strict_total_column
 
 QUINTILE_PROBS = (0.2, 0.4, 0.6, 0.8)
 
-# Segment names in the order the rules are tried.
-SEGMENTS = [
-    "High-Value Loyalists",
-    "Loyal",
-    "Potential Loyalists",
-    "Recent Customers",
-    "Promising",
-    "Need Attention",
-    "At Risk",
-    "Hibernating",
-    "Others",
-]
+# Segment names by recency score, each for the frequency scores 1 to 5.
+SEGMENTS = {
+    1: ["Hibernating", "Hibernating", "At Risk", "At Risk", "At Risk"],
+    2: ["Hibernating", "Hibernating", "At Risk", "At Risk", "At Risk"],
+    3: ["Others", "Others", "Need Attention", "Others", "Others"],
+    4: ["Others", "Others", "Promising", "Promising", "Loyal"],
+    5: ["Recent Customers", "Recent Customers", "Recent Customers", "Potential Loyalists", "High-Value Loyalists"],
+}
 
 
 def snapshot_of(tx: DataFrame, date_col: str = "transaction_date") -> Column:
@@ -193,18 +189,9 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
 
 
 def segment_of(r: Column, f: Column) -> Column:
-    """Named segment from the recency and frequency scores (first rule that matches)."""
-    return (
-        F.when((r == 5) & (f == 5), "High-Value Loyalists")
-        .when((f == 5) & (r >= 4), "Loyal")
-        .when((r == 5) & (f == 4), "Potential Loyalists")
-        .when((r == 5) & (f <= 3), "Recent Customers")
-        .when((r == 4) & (f >= 3), "Promising")
-        .when((r == 3) & (f == 3), "Need Attention")
-        .when((r <= 2) & (f >= 3), "At Risk")
-        .when((r <= 2) & (f <= 2), "Hibernating")
-        .otherwise("Others")
-    )
+    """Named segment of a recency and a frequency score, looked up in SEGMENTS."""
+    table = F.array(*[F.array(*map(F.lit, SEGMENTS[score])) for score in sorted(SEGMENTS)])
+    return F.element_at(F.element_at(table, r.cast("int")), f.cast("int"))
 
 
 def rfm_segments(tx: DataFrame) -> DataFrame:
@@ -333,16 +320,7 @@ FROM r, c
 
 RFM_SEGMENTS_SQL = f"""
 WITH sc AS ({RFM_SCORES_SQL.strip()})
-SELECT *, CASE
-  WHEN r_score = 5 AND f_score = 5 THEN 'High-Value Loyalists'
-  WHEN f_score = 5 AND r_score >= 4 THEN 'Loyal'
-  WHEN r_score = 5 AND f_score = 4 THEN 'Potential Loyalists'
-  WHEN r_score = 5 AND f_score <= 3 THEN 'Recent Customers'
-  WHEN r_score = 4 AND f_score >= 3 THEN 'Promising'
-  WHEN r_score = 3 AND f_score = 3 THEN 'Need Attention'
-  WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
-  WHEN r_score <= 2 AND f_score <= 2 THEN 'Hibernating'
-  ELSE 'Others' END AS segment
+SELECT *, {[SEGMENTS[score] for score in sorted(SEGMENTS)]}[r_score][f_score] AS segment
 FROM sc
 """
 

@@ -177,7 +177,7 @@ def segmentation_job(tx: DataFrame, out_dir: str, k: int = 8, seed: int = 42) ->
 def labelled_customers(tx: DataFrame) -> DataFrame:
     """Scored customers with their six features and rule segment."""
     seg = rfm.rfm_segments(tx).select("customer_id", "segment")
-    return rfm.customer_features(tx).join(seg, "customer_id", "inner").dropna()
+    return rfm.customer_features(tx).join(seg, "customer_id", "inner")
 
 
 def training_job(tx: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 8) -> DataFrame:

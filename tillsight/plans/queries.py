@@ -299,7 +299,7 @@ def labelled_customers(spark, data_dir) -> DataFrame:
     tx = _tx(spark, data_dir)
     seg = rfm.rfm_segments(tx).select("customer_id", "segment")
     feats = rfm.customer_features(tx)
-    return feats.join(seg, "customer_id", "inner").dropna().checkpoint(eager=True)
+    return feats.join(seg, "customer_id", "inner").checkpoint(eager=True)
 
 
 def segment_label_index(spark, data_dir):

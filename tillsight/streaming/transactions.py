@@ -33,12 +33,15 @@ SALES_SCHEMA = "customer_id bigint, transaction_id bigint"
 
 def read_line_stream(spark: SparkSession, folder: str, pattern: str = "txn_lines*.parquet",
                      files_per_batch: int | None = None) -> DataFrame:
-    """Transaction-line files landing in ``folder`` as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Transaction lines landing in ``folder`` as a stream.
+
+    What matches ``pattern`` may be a file or a table's folder of part files.
+    """
+    path = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query, available_now: bool) -> StreamingQuery:
