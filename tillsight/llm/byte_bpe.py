@@ -22,7 +22,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PART_CHARS = 100_000
 #: Longer runs of white space overflow the pattern's stack, so they are encoded on their own.
 _RUN_CHARS = 10_000
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LONG_RUN = re.compile(f"[{_SPACE}]{{{_RUN_CHARS},}}")
 _WORD_END = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 

@@ -55,7 +55,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decode_ids(encoded, rank_file()).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    )
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
         F.sha2(listed(F.filter("spans", lambda s: s.kind < 3)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
         listed(F.filter("spans", lambda s: s.live)).alias("live_spans"),
-    )
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

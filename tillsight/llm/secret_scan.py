@@ -94,7 +94,7 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, most_owners
     rows = docs.select(
         F.col(id_col).alias("row_id"), F.unhex(F.md5(text_col)).alias("text_key"), F.col(text_col).alias("text"),
         F.coalesce(repository.cast("string"), F.lit("")).alias("repository"), F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
-    )
+    )
     schema = f"row_id {key_type}, text_key binary, repository string, owner string, spans array<struct<start:int,kind:int,stop:int,value:string>>"
     scanned = written(rows.mapInArrow(_scan, schema), "secret_candidates")
     each = scanned.select("row_id", "text_key", "repository", "owner", F.explode("spans").alias("s"))
