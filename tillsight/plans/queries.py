@@ -184,6 +184,12 @@ def segment_monthly_revenue(spark, data_dir):
     return segments.segment_monthly_revenue(tx, rfm.rfm_segments(tx))
 
 
+def purchase_intervals(spark, data_dir):
+    from tillsight.operators.intervals import purchase_intervals as intervals
+
+    return intervals(_tx(spark, data_dir))
+
+
 def cohort_retention(spark, data_dir):
     """Share of each first-purchase month's customers buying again in each later month."""
     from tillsight.operators.retention import cohort_retention as retention
