@@ -17,6 +17,18 @@ def _edited(text: str, changes: int, seed: int) -> str:
     return " ".join(words)
 
 
+def _groups_of_all_pairs(docs, texts):
+    weights = word_weights(docs)
+    sets = [weighted_shingles(t.encode(), weights) for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if similarity(sets[i], sets[j]) >= 0.8:
+                a, b = root[i], root[j]
+                root = [min(a, b) if x in (a, b) else x for x in root]
+    return dict(enumerate(root))
+
+
 def test_groups_equal_all_pairs(spark):
     rows = []
     for g in range(12):
@@ -24,15 +36,19 @@ def test_groups_equal_all_pairs(spark):
         rows += [base] * 3 + [_edited(base, n, g * 50 + n) for n in (1, 1, 2, 2, 40, 60)]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
-    weights = word_weights(docs)
-    sets = [weighted_shingles(t.encode(), weights) for t in rows]
-    root = list(range(len(rows)))
-    for i in range(len(rows)):
-        for j in range(i):
-            if similarity(sets[i], sets[j]) >= 0.8:
-                a, b = root[i], root[j]
-                root = [min(a, b) if x in (a, b) else x for x in root]
-    assert got == dict(enumerate(root))
+    assert got == _groups_of_all_pairs(docs, rows)
+
+
+def test_texts_unlike_the_common_one_still_find_each_other(spark):
+    base = " ".join(f"w{random.Random(i).randrange(5000)}" for i in range(400))
+    rows = [base] + [_edited(base, 2, n) for n in range(30)]
+    for n in range(12):
+        far = _edited(base, 14, 100 + n)
+        rows += [far, _edited(far, 1, 200 + n), _edited(far, 2, 300 + n)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert len(set(got.values())) > 6
+    assert got == _groups_of_all_pairs(docs, rows)
 
 
 def test_odd_rows(odd_docs, odd_rows):

@@ -106,8 +106,8 @@ def weighted_shingles(text: bytes, weights: WordWeights) -> tuple[np.ndarray, np
     return shingles, count * mean[first]
 
 
-def band_keys(shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One 64-bit key for each band, and eight bits of every sample, packed in 64-bit numbers."""
+def band_keys(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band."""
     r, _, beta, multipliers, bands = _scheme()
     level = np.rint(np.log(weights) * _LEVELS).astype(np.int64)
     table, offset = _values.up_to(int(level.max())), level * _DRAWS
@@ -124,7 +124,7 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in range(BAND_ROWS):
         keys = mixed(keys * np.uint64(0xE7037ED1A0B428DB) + samples[bands[:, row]])
-    return keys.view(np.int64), samples.astype(np.uint8).view(np.int64)
+    return keys.view(np.int64)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -172,40 +172,70 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> WordWeights:
 def _band_texts(weights):
     def run(batches):
         for batch in batches:
-            keys, samples = [], []
-            for text in utf8(batch.column("text")):
-                shingles = weighted_shingles(text or b"", weights.value)
-                k, s = band_keys(*shingles) if len(shingles[0]) else (None, None)
-                keys.append(k)
-                samples.append(s)
+            sets = (weighted_shingles(text or b"", weights.value) for text in utf8(batch.column("text")))
+            keys = pa.array([band_keys(*s) if len(s[0]) else None for s in sets], pa.list_(pa.int64()))
             kept = batch.select(["row_id", "text_key"]).columns
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(keys, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int64()))],
-                ["row_id", "text_key", "bands", "samples"],
-            )
+            yield pa.RecordBatch.from_arrays([*kept, keys], ["row_id", "text_key", "bands"])
+
+    return run
+
+
+def _shingled(batch, weights):
+    """Weighted shingles of both texts of each row; many rows in a row share text b."""
+    last, right = None, None
+    for b, text_a, text_b in zip(batch.column("b").to_pylist(), utf8(batch.column("text_a")), utf8(batch.column("text_b"))):
+        if b != last:
+            last, right = b, weighted_shingles(text_b, weights)
+        yield weighted_shingles(text_a, weights), right
+
+
+def _meet_pivot(weights, threshold):
+    """Whether text a is like its pivot b, its weight, and its shingles that the pivot lacks."""
+
+    def run(batches):
+        for batch in batches:
+            near, total, own, own_weights = [], [], [], []
+            for a, b in _shingled(batch, weights.value):
+                lacking = np.isin(a[0], b[0], assume_unique=True, invert=True)
+                near.append(similarity(a, b) >= threshold)
+                total.append(a[1].sum())
+                own.append(a[0][lacking].view(np.int64))
+                own_weights.append(a[1][lacking])
+            columns = [pa.array(near, pa.bool_()), pa.array(total, pa.float64()), pa.array(own, pa.list_(pa.int64())), pa.array(own_weights, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).columns, *columns], ["a", "b", "near", "weight", "own", "own_weights"])
 
     return run
 
 
 def _compare(weights, threshold):
     def run(batches):
-        last, left = None, None
         for batch in batches:
-            keep = []
-            for i, (a, x, y) in enumerate(zip(batch.column("b").to_pylist(), utf8(batch.column("text_b")), utf8(batch.column("text_a")))):
-                if a != last:  # many rows in a row share the text that others are compared with
-                    last, left = a, weighted_shingles(x, weights.value)
-                if similarity(left, weighted_shingles(y, weights.value)) >= threshold:
-                    keep.append(i)
-            yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
+            near = [similarity(a, b) >= threshold for a, b in _shingled(batch, weights.value)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return run
 
 
-def _most_bits(threshold: float) -> int:
-    """Differing bits that 92 % of the pairs at the threshold stay below, and nearly all closer pairs."""
-    disagree = SAMPLES * (1 - threshold)
-    return math.ceil(4 * disagree + 1.4 * math.sqrt(16 * disagree * threshold + 2 * disagree))
+def _possible_pairs(met: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts that met one pivot, one of them unlike it, and that may be alike.
+
+    What a text alone holds among those that met its pivot, it shares with none of them.
+    The rest of its weight bounds what it can share, so no pair at the threshold is left out.
+    """
+    unsettled = met.join(met.where("not near").select("b").distinct(), "b", "left_semi").withColumn("who", F.xxhash64("a"))
+    own = unsettled.select("b", "who", F.explode(F.arrays_zip("own", "own_weights")).alias("s"))
+    holders = own.groupBy("b", "s.own").agg(F.count("*").alias("n"), F.min("who").alias("who"), F.min("s.own_weights").alias("w"))
+    alone = holders.where("n = 1").groupBy("b", "who").agg(F.sum("w").alias("alone"))
+    # The small excess keeps rounding from hiding a pair right at the threshold.
+    common = (F.col("weight") - F.coalesce("alone", F.lit(0.0))) * (1 + 1e-9)
+    able = unsettled.join(alone, ["b", "who"], "left").select("a", "b", "near", "weight", common.alias("common"))
+    able = written(able.where(F.col("common") >= threshold * F.col("weight")), "may_share")
+    x = able.where("not near").select("b", F.col("a").alias("x"), F.col("weight").alias("weight_x"), F.col("common").alias("common_x"))
+    y = able.select("b", F.col("a").alias("y"), "near", F.col("weight").alias("weight_y"), F.col("common").alias("common_y"))
+    most = F.least("common_x", "common_y")
+    alike = most >= threshold * (F.col("weight_x") + F.col("weight_y") - most)
+    pairs = x.join(y, "b").where(alike & (F.col("near") | (F.col("x") < F.col("y"))))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,8 +248,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     Equal texts are first taken together, so a group of copies of any size costs one
     comparison.  In a band, all texts are compared with its pivot, the one that shares the
     most bands.  A text unlike its pivot is compared with the others that met this pivot,
-    where their samples agree enough.  Hence every pair that shares a band is either compared
-    or joined through a third text.
+    unless the weight they can share at most rules a link out.  Hence every pair that shares
+    a band is compared, ruled out, or joined through a third text.
 
     Documents without a word (null, empty, blank) are alone in their group.  Repeated
     rows fall into one group.  Other columns are not read.
@@ -227,7 +257,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text"), F.unhex(F.md5(text_col)).alias("text_key"))
     weights = spark.sparkContext.broadcast(word_weights(docs, text_col))
-    banded = written(rows.mapInArrow(_band_texts(weights), f"row_id {docs.schema[id_col].dataType.simpleString()}, text_key binary, bands array<bigint>, samples array<bigint>"), "bands")
+    banded = written(rows.mapInArrow(_band_texts(weights), f"row_id {docs.schema[id_col].dataType.simpleString()}, text_key binary, bands array<bigint>"), "bands")
 
     texts = banded.where("bands is not null").groupBy("text_key").agg(F.min("row_id").alias("first_id"))
     in_band = banded.where("bands is not null").select("text_key", F.explode("bands").alias("band"))
@@ -244,25 +274,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     bodies = rows.join(wanted, ["row_id", "text_key"], "left_semi").dropDuplicates(["text_key"]).select("text_key", "text")
     bodies = written(bodies, "alike_texts")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def with_texts(pairs: DataFrame) -> DataFrame:
         a = bodies.select(F.col("text_key").alias("a"), F.col("text").alias("text_a"))
         b = bodies.select(F.col("text_key").alias("b"), F.col("text").alias("text_b"))
-        both = pairs.join(a, "a").join(b, "b")
-        return written(both.mapInArrow(_compare(weights, threshold), "a binary, b binary"), "links")
+        return pairs.join(a, "a").join(b, "b")
 
     compared = members.where("text_key <> pivot").select(F.col("text_key").alias("a"), F.col("pivot").alias("b")).distinct()
-    near = verified(compared)
-
-    # Texts unlike their pivot may be like another text that met it.  Samples that disagree
-    # differ in half of their bits, so counting bits tells nearly how many disagree.
-    prints = banded.join(alike, "text_key", "left_semi").dropDuplicates(["text_key"]).select(F.col("text_key").alias("a"), "samples")
-    met = written(compared.join(near.withColumn("linked", F.lit(True)), ["a", "b"], "left").join(prints, "a"), "met_pivot")
-    x = met.where("linked is null").select(F.col("a").alias("x"), "b", F.col("samples").alias("of_x"))
-    y = met.select(F.col("a").alias("y"), "b", F.col("samples").alias("of_y"), "linked")
-    differ = sum((F.bit_count(F.col("of_x")[i].bitwiseXOR(F.col("of_y")[i])) for i in range(1, SAMPLES // 8)), F.bit_count(F.col("of_x")[0].bitwiseXOR(F.col("of_y")[0])))
-    once = F.col("linked").isNotNull() | (F.col("x") < F.col("y"))
-    rest = x.join(y, (x.b == y.b) & once & (differ <= _most_bits(threshold))).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    links = near.union(verified(rest))
+    met = with_texts(compared).mapInArrow(_meet_pivot(weights, threshold), "a binary, b binary, near boolean, weight double, own array<bigint>, own_weights array<double>")
+    met = written(met, "met_pivot")
+    others = with_texts(_possible_pairs(met, threshold)).mapInArrow(_compare(weights, threshold), "a binary, b binary")
+    links = met.where("near").select("a", "b").union(written(others, "links"))
 
     linked = components(links)
     roots = texts.join(linked, texts.text_key == linked.node, "left").select("text_key", "first_id", F.coalesce("root", "text_key").alias("root"))
