@@ -426,15 +426,16 @@ def segmentation_job(spark, data_dir):
 def trained_model_dir(spark, data_dir) -> str:
     """Folder of the classifier trained on these tables, training it on first use.
 
-    The folder is keyed by a fingerprint of the transaction table, so later
-    queries (importances, predictions, batch scoring) reuse the tuned model.
+    The folder is keyed by a fingerprint of the transaction table and the search's
+    settings, so later queries (importances, predictions, batch scoring) reuse the tuned model.
     """
+    from tillsight.operators.classifier import search_version
     from tillsight.plans import jobs
     from tillsight.session import input_fingerprint, path_exists, shared_dir
     from tillsight.sources.tables import TXN_LINES
 
     path = f"{data_dir.rstrip('/')}/{TXN_LINES}.parquet"
-    out = f"{shared_dir(spark)}/segment_classifier/{input_fingerprint(spark, [path])}"
+    out = f"{shared_dir(spark)}/segment_classifier/{input_fingerprint(spark, [path], search_version())}"
     if not path_exists(spark, f"{out}/importances/_SUCCESS"):
         jobs.training_job(_tx(spark, data_dir), out)
     return out

@@ -48,14 +48,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of input paths with their sizes and modification times.
+def input_fingerprint(spark: SparkSession, paths: list[str], settings: str = "") -> str:
+    """A short digest of settings and of input paths with their sizes and modification times.
 
-    Used to key results cached in the shared folder to the data they came from.
+    Used to key results cached in the shared folder to the data and settings they came from.
     """
     import hashlib
 
-    parts = []
+    parts = [settings]
     for path in paths:
         p, fs = _fs_path(spark, path)
         if fs.exists(p):
