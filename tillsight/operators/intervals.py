@@ -1,4 +1,4 @@
-"""Days between a customer's consecutive sales, summed up per segment."""
+"""Days between a customer's consecutive sales: per segment, and customers overdue by their own rhythm."""
 
 from __future__ import annotations
 
@@ -51,15 +51,39 @@ def purchase_intervals(tx: DataFrame) -> DataFrame:
     )
 
 
+def overdue_customers(tx: DataFrame) -> DataFrame:
+    """Customers whose time since the last purchase exceeds every interval they ever had.
+
+    Columns: customer_id, segment, monetary, recency, intervals (their number), usual_days
+    (the median interval) and longest_days.
+    """
+    gaps = sale_intervals(tx).groupBy("customer_id", "days").agg(F.count("*").alias("n"))
+    rhythm = gaps.groupBy("customer_id").agg(
+        F.sum("n").alias("intervals"), F.percentile("days", 0.5, F.col("n")).alias("usual_days"), F.max("days").alias("longest_days")
+    )
+    late = rfm_segments(tx).join(rhythm, "customer_id").where(F.col("recency") > F.col("longest_days"))
+    return late.select("customer_id", "segment", "monetary", "recency", "intervals", "usual_days", "longest_days")
+
+
 # Reference SQL (DuckDB) over a txn_lines view.
-PURCHASE_INTERVALS_SQL = f"""
+_GAPS_SQL = f"""
 WITH seg AS ({RFM_SEGMENTS_SQL.strip()}),
 sales AS (SELECT customer_id, transaction_id, min(transaction_date) AS sold FROM txn_lines
           WHERE customer_id IS NOT NULL AND transaction_id IS NOT NULL AND transaction_date IS NOT NULL
           GROUP BY ALL),
 pairs AS (SELECT customer_id, sold, lag(sold) OVER (PARTITION BY customer_id ORDER BY sold) AS earlier FROM sales),
 gaps AS (SELECT customer_id, datesub('day', earlier, sold) AS days FROM pairs WHERE earlier IS NOT NULL)
+"""
+
+PURCHASE_INTERVALS_SQL = f"""{_GAPS_SQL}
 SELECT segment, count(DISTINCT g.customer_id) AS customers, count(days) AS intervals, avg(days) AS mean_days,
        quantile_cont(days, 0.25) AS q25_days, quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS q75_days
 FROM seg LEFT JOIN gaps g USING (customer_id) GROUP BY segment
 """
+
+OVERDUE_CUSTOMERS_SQL = f"""{_GAPS_SQL}
+, r AS (SELECT customer_id, count(*) AS intervals, quantile_cont(days, 0.5) AS usual_days, max(days) AS longest_days
+        FROM gaps GROUP BY 1)
+SELECT customer_id, segment, monetary, recency, intervals, usual_days, longest_days
+FROM seg JOIN r USING (customer_id) WHERE recency > longest_days
+"""

@@ -383,6 +383,37 @@ def request_features(spark, data_dir):
     return features(validate_requests(_requests(spark, data_dir)))
 
 
+def request_drift(spark, data_dir):
+    from tillsight.operators import scoring
+
+    return scoring.request_drift(scoring.validate_requests(_requests(spark, data_dir)), _tx(spark, data_dir))
+
+
+# ---------------------------------------------------------------- lines, sales and customers
+
+
+def clean_transactions(spark, data_dir):
+    from tillsight.operators import cleaning
+
+    return cleaning.clean_transactions(_tx(spark, data_dir))
+
+
+def bought_together(spark, data_dir):
+    from tillsight.operators import baskets
+
+    return baskets.bought_together(_tx(spark, data_dir))
+
+
+def coupon_sale_value(spark, data_dir):
+    return segments.coupon_sale_value(_tx(spark, data_dir), customer_segments(spark, data_dir))
+
+
+def overdue_customers(spark, data_dir):
+    from tillsight.operators import intervals
+
+    return intervals.overdue_customers(_tx(spark, data_dir))
+
+
 # ---------------------------------------------------------------- raw export lines
 
 
