@@ -7,10 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.oracle import frames_equal
+from tests.oracle import duck, frames_equal
 from tillsight.operators import reports
+from tillsight.operators.rfm import RFM_SEGMENTS_SQL
 from tillsight.plans import jobs
-from tillsight.sources.tables import read_txn_lines
+from tillsight.sources.tables import read_table, read_txn_lines
 
 
 def _tx(spark):
@@ -56,3 +57,23 @@ def test_segmentation_job_tables(spark, scratch):
         assert not os.path.isdir(os.path.join(scratch, "rfm_dbscan"))
     sil = spark.read.option("header", True).csv(os.path.join(scratch, "silhouettes"))
     assert sil.where(F.col("algorithm") == "kmeans").count() == 1
+
+
+def test_refreshed_segments_equal_scoring_all_lines_at_once(spark, scratch):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    got = jobs.refresh_segments_job(_tx(spark), read_table(spark, data_dir, "csv_drops"), os.path.join(scratch, "out")).toPandas()
+    con = duck(data_dir)
+    con.sql(f"CREATE TABLE before AS {RFM_SEGMENTS_SQL}")
+    con.sql("CREATE TABLE history AS SELECT * FROM txn_lines")
+    con.sql(f"""CREATE OR REPLACE VIEW txn_lines AS
+        SELECT customer_id, transaction_id, transaction_date, online_spend, offline_spend FROM history UNION ALL
+        SELECT customer_id, transaction_id, transaction_date, online_spend::DECIMAL(18,2), offline_spend::DECIMAL(18,2)
+        FROM read_parquet('{scratch}/out/transactions/*.parquet')""")
+    expected = con.sql(f"""
+        WITH after AS ({RFM_SEGMENTS_SQL}),
+        h AS (SELECT customer_id, count(DISTINCT transaction_id) AS n FROM history GROUP BY 1)
+        SELECT a.customer_id, a.recency, a.frequency, a.frequency - coalesce(h.n, 0) AS new_sales,
+               b.segment AS previous_segment, a.segment, a.segment IS DISTINCT FROM b.segment AS changed
+        FROM after a LEFT JOIN before b USING (customer_id) LEFT JOIN h USING (customer_id)""").df()
+    assert (expected["new_sales"] > 0).any()
+    assert not frames_equal(got, expected, ["customer_id"])

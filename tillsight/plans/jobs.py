@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import month_year, weekday_name, weektype
 from tillsight.operators import classifier, clustering, density, hierarchy, profiles, reports, rfm, sampling
 from tillsight.operators import scoring, segments
-from tillsight.sources.csv_files import write_lines, write_report
+from tillsight.sources.csv_files import ingest_csv_lines, write_ingested, write_lines, write_report
 from tillsight.sources.tables import revenue_column
 
 # The twenty sales reports in order, with the columns each needs.
@@ -228,3 +228,30 @@ def batch_scoring_job(requests: DataFrame, model_path: str, out_dir: str | None
     if out_dir:
         out.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     return out
+
+
+def refresh_segments_job(history: DataFrame, export_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load new export lines on top of the history and score all customers again.
+
+    ``history`` holds transaction lines, ``export_lines`` raw lines as ``ingest_csv_lines`` takes
+    them.  Writes the typed new lines, the unreadable ones and the refreshed customers.  Returns
+    the latter: customer_id, recency, frequency, new_sales (sales the history lacks),
+    previous_segment (null for a new customer), segment and changed.
+    """
+    spark = history.sparkSession
+    written = write_ingested(ingest_csv_lines(export_lines), out_dir)
+    scored = ["customer_id", "transaction_id", "transaction_date", "online_spend", "offline_spend"]
+    old = history.select(*scored)
+    new = spark.read.parquet(written["transactions"]).select(*[F.col(c).cast(old.schema[c].dataType) for c in scored])
+
+    sale = ["customer_id", "transaction_id"]
+    unseen = new.dropna(subset=sale).select(*sale).distinct().join(old.select(*sale), sale, "left_anti")
+    new_sales = unseen.groupBy("customer_id").agg(F.count("*").alias("new_sales"))
+    before = rfm.rfm_segments(old).select("customer_id", F.col("segment").alias("previous_segment"))
+    after = rfm.rfm_segments(old.union(new)).join(before, "customer_id", "left").join(new_sales, "customer_id", "left")
+    customers = after.select(
+        "customer_id", "recency", "frequency", F.coalesce("new_sales", F.lit(0)).alias("new_sales"),
+        "previous_segment", "segment", (~F.col("segment").eqNullSafe(F.col("previous_segment"))).alias("changed"),
+    )
+    customers.write.parquet(f"{out_dir}/customers")
+    return spark.read.parquet(f"{out_dir}/customers")

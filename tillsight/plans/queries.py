@@ -454,6 +454,14 @@ def segmentation_job(spark, data_dir):
     return jobs.segmentation_job(_tx(spark, data_dir), run_dir(spark, "segmentation_job"))
 
 
+def refresh_segments_job(spark, data_dir):
+    from tillsight.plans import jobs
+    from tillsight.session import run_dir
+    from tillsight.sources.tables import CSV_DROPS, read_table
+
+    return jobs.refresh_segments_job(_tx(spark, data_dir), read_table(spark, data_dir, CSV_DROPS), run_dir(spark, "refresh_segments"))
+
+
 def trained_model_dir(spark, data_dir) -> str:
     """Folder of the classifier trained on these tables, training it on first use.
 
