@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.rfm import RFM_SEGMENTS_SQL, rfm_segments
+from tillsight.operators.rfm import RFM_SEGMENTS_SQL, rfm_segments, whole_days
 
 
 def sale_intervals(tx: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def sale_intervals(tx: DataFrame) -> DataFrame:
     earlier = F.lag("last").over(Window.partitionBy("customer_id").orderBy("month"))
     across = months.select("customer_id", earlier.alias("before"), "at")
     pairs = within.unionByName(across).where(F.col("before").isNotNull())
-    return pairs.select("customer_id", F.timestamp_diff("DAY", "before", "at").alias("days"))
+    return pairs.select("customer_id", whole_days(F.col("before"), F.col("at")).cast("long").alias("days"))
 
 
 def purchase_intervals(tx: DataFrame) -> DataFrame:

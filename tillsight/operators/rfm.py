@@ -32,8 +32,8 @@ def snapshot_of(tx: DataFrame, date_col: str = "transaction_date") -> Column:
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Whole days from ``start`` to ``end``: elapsed time over 24 hours, floored."""
-    return F.timestamp_diff("DAY", start, end)
+    """Whole days from ``start`` to an ``end`` not before it, whatever the session's time zone."""
+    return F.date_part(F.lit("DAY"), end - start)
 
 
 def customer_aggregates(tx: DataFrame, lenient: bool = False) -> DataFrame:
