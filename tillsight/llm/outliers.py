@@ -24,15 +24,21 @@ CORE = 0.75
 STEPS = 4
 #: Smaller groups of one language are taken together.
 LEAST_GROUP = 200
-#: Least standard deviation of each statistic, for statistics that most documents agree in.
-SPREAD = 0.05
-#: The covariance of the central 75 % of a normal distribution in four dimensions, times this, is
+#: Least standard deviation of each statistic, for those that most documents agree in.  The cut is
+#: about six of them, so a price, one repeated line or one repeated phrase in a short text stays
+#: below it.  Tables and lists have other word lengths than prose, and borders take up to a fifth of
+#: a table, hence the wider first and last ones.
+SPREADS = {"x1": 0.05, "x2": 0.003, "x3": 0.003, "x4": 0.025, "x5": 0.04}
+STATISTICS = list(SPREADS)
+#: An estimate from so many documents doubles the least variances, one from fewer raises them more.
+FEW = 100
+#: The covariance of the central 75 % of a normal distribution in five dimensions, times this, is
 #: that of the whole.
-CORE_SCALE = 1.486
-#: Squared distance that one in a million normal vectors in four dimensions exceeds.
-CUT = 33.4
+CORE_SCALE = 1.412
+#: Squared distance that one in a million normal vectors in five dimensions exceeds.
+CUT = 35.9
 
-STATISTICS = ["x1", "x2", "x3", "x4"]
+SYMBOLS = "#*$%&|<>"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,7 +68,8 @@ def _repeated_words(words: Column) -> Column:
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add counts over the whole text, and whether they fail the plain rules.
 
-    ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (any of #*$%&|<>),
+    ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (any of SYMBOLS),
+    ``n_lone_symbols`` (those that are a word of their own, such as the borders of a table),
     ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words`` (words
     in five-word windows that come twice or more) and ``base_failed`` (under 10 words, or
     over 20 % of them repeated).  A null text has no words.
@@ -70,31 +77,33 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     gap = r"[\x20\x09-\x0D]"
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    counts = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).cast("long").alias("n_repeat_words")))
+    counts = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).cast("long").alias("n_repeat_words"), F.size(F.filter(w, lambda x: x.isin(*SYMBOLS))).cast("long").alias("n_lone_symbols")))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, gap + "+", "")) > 0)
     out = docs.select(
         "*",
         counts.alias("counts_"),
         F.length(F.regexp_replace(text, gap + "+", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    ).select("*", "counts_.n_words", "counts_.n_repeat_words").drop("counts_")
+    ).select("*", "counts_.n_words", "counts_.n_repeat_words", "counts_.n_lone_symbols").drop("counts_")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return out.withColumn("base_failed", failed)
 
 
 def _vector() -> dict[str, Column]:
-    """The logarithm of the mean word length, and the shares of symbols, repeated lines and words.
+    """The logarithm of the mean word length, and the shares of symbols in or at words, repeated
+    lines, repeated words and symbols that stand alone.
 
-    Few words have a mean length that varies widely, so 50 words of five letters are added.
+    Shares and means of few words vary widely, so 50 plain words of five letters are added.
     """
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-    length = F.log((F.col("word_chars") + 250) / (F.col("n_words") + 50))
-    return dict(zip(STATISTICS, [length, F.col("n_symbols") / chars, F.col("n_dup_lines") / words, F.col("n_repeat_words") / words]))
+    words, chars = F.col("n_words") + 50, F.col("word_chars") + 250
+    shares = [(F.col("n_symbols") - F.col("n_lone_symbols")) / chars, F.col("n_dup_lines") / words, F.col("n_repeat_words") / words]
+    lone = F.col("n_lone_symbols") / F.greatest("word_chars", F.lit(1))
+    return dict(zip(STATISTICS, [F.log(chars / words), *shares, lone]))
 
 
 def _distance() -> Column:
-    """Squared Mahalanobis distance, solved with the Cholesky factor l11 to l44 of the covariance."""
+    """Squared Mahalanobis distance, solved with the Cholesky factor l11 to l55 of the covariance."""
     solved: list[Column] = []
     for i, x in enumerate(STATISTICS, 1):
         rest = F.col(x) - F.col(f"m{i}")
@@ -109,14 +118,14 @@ def _estimates(core: DataFrame, scale: float) -> DataFrame:
     k = range(1, len(STATISTICS) + 1)
     means = [F.avg(f"x{i}").alias(f"m{i}") for i in k]
     covariances = [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in k for j in k if j <= i]
-    out = core.groupBy("group").agg(*means, *covariances)
+    out = core.groupBy("group").agg(F.count("*").alias("n"), *means, *covariances)
     for i in k:
         for j in range(1, i + 1):
-            value = F.col(f"c{i}{j}") * scale + (SPREAD**2 if i == j else 0)
+            value = F.col(f"c{i}{j}") * scale + (SPREADS[f"x{i}"] ** 2 * (1 + FEW / F.col("n")) if i == j else 0)
             for n in range(1, j):
                 value = value - F.col(f"l{i}{n}") * F.col(f"l{j}{n}")
             out = out.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))
-    return out.drop(*(f"c{i}{j}" for i in k for j in k if j <= i))
+    return out.drop("n", *(f"c{i}{j}" for i in k for j in k if j <= i))
 
 
 def _core(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -150,7 +159,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # The first centre is the median of each statistic, which junk does not move.
     k = range(1, len(STATISTICS) + 1)
-    estimates = rows.groupBy("group").agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in k), *(F.lit(SPREAD if i == j else 0.0).alias(f"l{i}{j}") for i in k for j in k if j <= i))
+    estimates = rows.groupBy("group").agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in k), *(F.lit(SPREADS[f"x{i}"] if i == j else 0.0).alias(f"l{i}{j}") for i in k for j in k if j <= i))
     for _ in range(STEPS):
         estimates = written(_estimates(_core(rows, estimates), CORE_SCALE), "estimates")
 
