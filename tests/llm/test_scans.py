@@ -64,3 +64,12 @@ def test_licenses_with_changes_and_twice(spark, odd_docs, no_docs):
     first = next(r for r in got if r.doc_id == 1)
     assert texts[1][first.start : first.stop].startswith("PERMISSION") and 0.9 < first.coverage < 1
     assert scan_licenses(odd_docs).count() == scan_licenses(no_docs).count() == 0
+
+
+def test_a_notice_of_another_licence_is_not_reported(spark):
+    texts = {name: LICENSE_TEXTS[name] for name in ("mit-notice", "gpl-3.0-notice", "cc-by-nc-4.0-notice", "gpl-3.0", "apache-2.0", "apache-2.0-notice")}
+    plain = {name: (t if isinstance(t, str) else t[0]).replace("{", "").replace("}", "") for name, t in texts.items()}
+    others = ["Released under the BSD License.", "Licensed under CC BY 4.0.", plain["gpl-3.0-notice"].replace("3", "2"), plain["gpl-3.0"].replace("version 3", "version 2"), plain["gpl-3.0"].replace("General", "Lesser General")]
+    rows = [*enumerate(others), *((10 + i, t) for i, t in enumerate(plain.values()))]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), texts).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(10 + i, name) for i, name in enumerate(plain)]

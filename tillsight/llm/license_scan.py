@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -16,7 +17,7 @@ from tillsight.llm.words import utf8, words
 #: Least share of a template's words that must be in the text, in their order.
 COVERAGE = 0.8
 
-#: Bytes in lower case, with a blank for every ASCII character but letters, digits and the dot in 2.0.
+#: Bytes in lower case, with a blank for every ASCII character but letters and digits.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -66,31 +67,50 @@ def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _hashes(text: str) -> np.ndarray:
+    return words(text.encode().translate(_FOLD))[2]
+
+
 class Templates:
-    """Word hashes of the templates, and the number of different words each must share."""
+    """Word hashes of the templates, and the phrases in braces that name each licence."""
 
-    def __init__(self, texts: dict[str, str], coverage: float) -> None:
-        self.names, self.coverage = list(texts), coverage
-        self.words = [words(t.encode().translate(_FOLD))[2] for t in texts.values()]
+    def __init__(self, texts: dict[str, str | list[str]], coverage: float) -> None:
+        each = [(name, t) for name, some in texts.items() for t in ([some] if isinstance(some, str) else some)]
+        self.names, self.coverage = [name for name, _ in each], coverage
+        self.words = [_hashes(t) for _, t in each]
+        self.naming = [[_hashes(x).tobytes() for x in re.findall(r"\{([^}]*)\}", t)] for _, t in each]
         self.vocabulary = np.unique(np.concatenate(self.words))
-        self.sets = [np.isin(self.vocabulary, w) for w in self.words]
+        self.sets = np.array([np.isin(self.vocabulary, w) for w in self.words])
+        named = [np.isin(self.vocabulary, np.frombuffer(b"".join(x), np.uint64)) for x in self.naming]
+        self.least = np.array([int(np.ceil(coverage * len(w))) for w in self.words])
+        # Words that repeat in the template may all be among those that are missing.
+        missing = np.array([len(w) for w in self.words]) - self.least
+        # One product with the words of a text counts those of each template, and its naming words.
+        self.counted = np.concatenate([self.sets, named]).astype(np.float32)
+        self.needed = np.concatenate([self.sets.sum(1) - missing, np.sum(named, 1)])
+
+    def _named(self, k: int, part: np.ndarray) -> bool:
+        """Whether a part of a text has every naming phrase of a template, word after word."""
+        data = part.tobytes()
+        return all(any(data[i : i + len(x)] == x for i in range(0, len(data) - len(x) + 1, 8)) for x in self.naming[k])
 
     def find(self, text: bytes) -> list[tuple[str, int, int, float]]:
-        """Name, first and last byte, and coverage of every template in a text."""
+        """Name, first and last byte, and coverage of every licence in a text.
+
+        Of finds that overlap, the one with the most words in common is kept.
+        """
         starts, ends, hashes = words(text.translate(_FOLD))
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         known = np.flatnonzero(self.vocabulary[at] == hashes)
         kinds = at[known]
-        present = np.zeros(len(self.vocabulary), bool)
-        present[kinds] = True
+        present = np.zeros(len(self.vocabulary), np.float32)
+        present[kinds] = 1
+        enough = (self.counted @ present >= self.needed).reshape(2, -1).all(0)
         found = []
-        for name, template, in_template in zip(self.names, self.words, self.sets):
-            least = int(np.ceil(self.coverage * len(template)))
-            # Words that repeat in the template may all be among those that are missing.
-            if (present & in_template).sum() < in_template.sum() - (len(template) - least):
-                continue
+        for k in np.flatnonzero(enough):
+            template, least = self.words[k], int(self.least[k])
             width = int(np.ceil(len(template) / self.coverage))
-            hits, done = known[in_template[kinds]], 0
+            hits, done = known[self.sets[k][kinds]], 0
             for i in np.flatnonzero(hits[least - 1 :] - hits[: max(0, len(hits) - least + 1)] < width):
                 first = int(hits[i])
                 if first < done:
@@ -100,17 +120,27 @@ class Templates:
                     continue
                 first += pairs[0][0]  # without stray words in front, the window holds the end too
                 pairs = align(hashes[first : first + width].tolist(), template.tolist())
-                done = first + pairs[-1][0] + 1
-                found.append((name, int(starts[first + pairs[0][0]]), int(ends[done - 1]), len(pairs) / len(template)))
-        return found
-
-
-def scan_licenses(docs: DataFrame, texts: dict[str, str] | None = None, coverage: float = COVERAGE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                begin, end = first + pairs[0][0], first + pairs[-1][0] + 1
+                if self._named(k, hashes[begin:end]):
+                    done = end
+                    found.append((len(pairs), len(pairs) / len(template), begin, end, self.names[k]))
+        kept: list[tuple[str, int, int, float]] = []
+        taken = np.zeros(len(hashes) if found else 0, bool)
+        for _, share, begin, end, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2], x[4])):
+            if not taken[begin:end].any():
+                taken[begin:end] = True
+                kept.append((name, int(starts[begin]), int(ends[end - 1]), share))
+        return sorted(kept, key=lambda x: x[1])
+
+
+def scan_licenses(docs: DataFrame, texts: dict[str, str | list[str]] | None = None, coverage: float = COVERAGE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find every licence text or notice in every document.
 
     Returns one row per find: ``id_col``, ``license``, ``start`` and ``stop`` (code points of
     the whole text) and ``coverage``, the share of the template's words found in order.  Case
-    and punctuation do not matter, and words may be added or left out within ``coverage``.
+    and punctuation do not matter, and words may be added or left out within ``coverage``, but
+    not in the phrases that a template has in braces: they tell a licence from its relatives.
+    ``texts`` has one template or a list of them for each name.
     Documents without a find, with a null text among them, give no row.
     """
     templates = Templates(texts or LICENSE_TEXTS, coverage)

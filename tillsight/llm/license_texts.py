@@ -1,10 +1,13 @@
-"""Licences and the notices that name them, as their publishers word them."""
+"""Licences and the notices that name them, as their publishers word them.
+
+Phrases in braces tell a licence from its relatives and must be in a text word for word.
+"""
 
 LICENSE_TEXTS = {
-    "mit-notice": "Released under the MIT License.",
-    "apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
-    "gpl-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "cc-by-nc-4.0-notice": "Licensed under CC BY-NC 4.0.",
+    "mit-notice": "Released under the {MIT} License.",
+    "apache-2.0-notice": "Licensed under the {Apache License, Version 2.0}.",
+    "gpl-3.0-notice": "This work is licensed under the {GNU General Public License, version 3}.",
+    "cc-by-nc-4.0-notice": "Licensed under {CC BY-NC 4.0}.",
     "mit": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -32,7 +35,7 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.""",
     "apache-2.0": """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
@@ -42,9 +45,9 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 implied. See the License for the specific language governing permissions and limitations under the
 License.""",
     "gpl-3.0": """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the
-License, or (at your option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the {GNU
+General Public License} as published by the Free Software Foundation, either {version 3 of the
+License}, or (at your option) any later version.
 
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
