@@ -31,7 +31,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put a placeholder for credentials that a single owner has; all documents stay."""
+    """Put a placeholder for credentials that few owners have; all documents stay."""
     found = scan_secrets(docs, repository=F.col("doc_id"), owner=F.col("source"))
     clean = redact_secrets(docs, found)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

@@ -29,7 +29,7 @@ def test_candidates_equal_the_plain_patterns():
 
 def test_owners_tell_examples_from_live_secrets(spark):
     mixed = "Zk9" + "qLm4XyT7pRw2" * 2
-    rows = [(i, f"use {KEY} here", f"o{i}", None) for i in range(5)] + [(9, f"é my password = hunter2hunter2 {mixed}", "o1", "x"), (10, None, None, "x"), (10, None, None, "x")]
+    rows = [(i, f"use {KEY} here {i}", f"o{i}", None) for i in range(5)] + [(9, f"é my password = hunter2hunter2 {mixed}", "o1", "x"), (10, None, None, "x"), (10, None, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, spans string")
     found = scan_secrets(docs, F.col("doc_id"), F.col("source"))
     got = {r.doc_id: r.spans for r in found.collect()}
@@ -40,6 +40,16 @@ def test_owners_tell_examples_from_live_secrets(spark):
     assert clean[0] == rows[0][1] and clean[9] == f"é my {PLACEHOLDER} {PLACEHOLDER}" and clean[10] is None
 
 
+def test_copies_and_quotes_leave_a_secret_live(spark):
+    # Credentials made up for the test.
+    copied, quoted, example = ("Zk9" + x * 2 for x in ("qLm4XyT7pRw2", "bNc5VuS8dFg3", "hJt6WaE1kMo7"))
+    rows = [(i, f"copied {copied} text", f"o{i}") for i in range(9)] + [(10 + i, f"quoted {quoted} by {i}", f"o{i}") for i in range(2)]
+    rows += [(20 + i, f"example {example} in {i}", f"o{i}") for i in range(9)]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("doc_id"), F.col("source"))
+    got = {r.doc_id: [(s.kind, s.repositories, s.owners, s.live) for s in r.spans] for r in found.collect()}
+    assert got[0] == [(3, 9, 1, True)] and got[10] == [(3, 2, 2, True)] and got[20] == [(3, 9, 9, False)]
+
+
 def test_secrets_of_odd_rows(odd_docs, odd_rows, no_docs):
     found = scan_secrets(odd_docs, F.col("doc_id"), F.col("source"))
     assert found.count() == len(odd_rows)

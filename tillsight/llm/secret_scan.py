@@ -1,7 +1,7 @@
 """Secrets in texts, told from examples by how many owners share them.
 
 Patterns find candidates.  All documents together then show who has each value: one that
-many owners have is an example copied around; one that a single owner has looks live.
+many owners have in texts of their own is an example; one that few have looks live.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ _NAMES = (b"passw", b"secret", b"token", b"api")
 _IN_VALUE = np.zeros(256, bool)
 _IN_VALUE[[c for c in range(128) if RANDOM.fullmatch(chr(c) * 20)]] = True
 
-MOST_OWNERS = 1
+#: A passage with a credential may be quoted by a few others; only more owners make an example.
+MOST_OWNERS = 4
 PLACEHOLDER = "<secret>"
 
 
@@ -85,8 +86,9 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, most_owners
     Returns one row per document: ``id_col``, ``text_key`` (a digest of the text) and
     ``spans``, an array of ``start``, ``kind`` (its place in KINDS), ``stop``, ``value_key``,
     ``repositories``, ``owners`` and ``live``, in the order of start and kind.  ``live``
-    says that at most ``most_owners`` owners have the value.  Values that only look random
-    are listed if they are live.  Places count code points of the whole text.
+    says that at most ``most_owners`` owners have the value.  All copies of a text count for one
+    owner, so copying a document makes no example of its secrets.  Places count code points of
+    the whole text.
 
     A null or empty text has no spans.  A null owner or repository counts as one of its own.
     """
@@ -100,9 +102,10 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, most_owners
     each = scanned.select("row_id", "text_key", "repository", "owner", F.explode("spans").alias("s"))
     each = each.select("row_id", "text_key", "repository", "owner", "s.start", "s.kind", "s.stop", F.sha2("s.value", 256).alias("value_key"))
     # First one row for each owner's repository, so a value copied everywhere is no large group.
-    held = each.groupBy("value_key", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value_key", "owner").agg(F.count("*").alias("n"))
-    shared = held.groupBy("value_key").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
-    judged = each.join(shared, "value_key").withColumn("live", F.col("owners") <= most_owners).where(F.col("live") | (F.col("kind") < KINDS.index("random")))
+    held = each.groupBy("value_key", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value_key").agg(F.count("*").alias("repositories"))
+    first = each.groupBy("value_key", "text_key").agg(F.min("owner").alias("owner"))
+    owners = first.groupBy("value_key", "owner").agg(F.lit(1).alias("one")).groupBy("value_key").agg(F.count("*").alias("owners"))
+    judged = each.join(held.join(owners, "value_key"), "value_key").withColumn("live", F.col("owners") <= most_owners)
     span = F.struct("start", "kind", "stop", "value_key", "repositories", "owners", "live")
     by_text = judged.groupBy("row_id", "text_key").agg(F.array_sort(F.collect_set(span)).alias("spans"))
     ids = scanned.select("row_id", "text_key").alias("a")
