@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
-from tillsight.llm.license_scan import align, scan_licenses
+from tillsight.llm.license_scan import COVERAGE, Templates, align, scan_licenses
 from tillsight.llm.license_texts import LICENSE_TEXTS
 from tillsight.llm.secret_scan import PLACEHOLDER, candidates, redact_secrets, scan_secrets
 
@@ -66,7 +66,7 @@ def test_alignment_keeps_order():
 
 def test_licenses_with_changes_and_twice(spark, odd_docs, no_docs):
     mit = LICENSE_TEXTS["mit"].upper().replace("SOFTWARE", "WORK", 3)
-    notice = LICENSE_TEXTS["apache-2.0-notice"]
+    notice = LICENSE_TEXTS["apache-2.0-notice"][0]
     rows = [(1, f"é {prose(1, 50)}\n{mit}\n{prose(2, 50)}"), (2, f"{notice} {notice} {prose(3, 500)} {notice}"), (3, prose(4, 5000)), (4, None)]
     got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(1, "mit")] + [(2, "apache-2.0-notice")] * 3
@@ -83,3 +83,17 @@ def test_a_notice_of_another_licence_is_not_reported(spark):
     rows = [*enumerate(others), *((10 + i, t) for i, t in enumerate(plain.values()))]
     got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), texts).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(10 + i, name) for i, name in enumerate(plain)]
+
+
+def test_common_licences_are_told_apart():
+    templates = Templates(LICENSE_TEXTS, COVERAGE)
+    for name, texts in LICENSE_TEXTS.items():
+        for text in [texts] if isinstance(texts, str) else texts:
+            plain = text.replace("{", "").replace("}", "")
+            assert [x[0] for x in templates.find(f"Some words. {plain} More words.".encode())] == [name], plain
+    notices = {
+        "Released under the BSD License.": "bsd", "Licensed under CC BY 4.0.": "cc-by-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "cc-by-sa-3.0",
+        "Distributed under the GNU Lesser General Public License, version 2.1.": "lgpl-2.1", "Licensed under the Mozilla Public License 2.0": "mpl-2.0", "Released under the Unlicense.": "unlicense",
+    }
+    for text, name in notices.items():
+        assert [x[0] for x in templates.find(text.encode())] == [f"{name}-notice"], text
