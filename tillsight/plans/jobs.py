@@ -194,8 +194,8 @@ def training_job(tx: DataFrame, out_dir: str, seed: int = 42, parallelism: int =
     table, best = classifier.tune(train, folds, seed=seed, parallelism=parallelism)
     table.write.mode("overwrite").parquet(f"{out_dir}/tuning")
     trees, depth, leaf, cw = best
-    model = classifier.fit_pipeline(
-        train, n_trees=trees, max_depth=depth, min_leaf=leaf, class_weight=cw, seed=seed
+    model = classifier.fit_classifier(
+        train, n_trees=trees, max_depth=depth, min_leaf=leaf, seed=seed
     )
     classifier.save_model(model, f"{out_dir}/model")
     meta = {

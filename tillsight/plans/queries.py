@@ -348,10 +348,10 @@ def smote_oversample(spark, data_dir):
 
 
 def fit_segment_classifier(spark, data_dir):
-    from tillsight.operators.classifier import fit_pipeline, predict
+    from tillsight.operators.classifier import fit_classifier, predict
 
     split = _training_part(spark, data_dir)
-    model = fit_pipeline(split.where(~F.col("is_test")))
+    model = fit_classifier(split.where(~F.col("is_test")))
     return predict(model, split.where(F.col("is_test"))).select("customer_id", "segment", "predicted")
 
 
