@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.byte_bpe import decode_ids, encode_texts
+from tillsight.llm.hard_negatives import hard_negatives
 from tillsight.llm.language_id import fit_languages, identify_languages
 from tillsight.llm.license_scan import scan_licenses
 from tillsight.llm.mixing import training_positions
@@ -17,6 +18,8 @@ from tillsight.llm.secret_scan import KINDS, scan_secrets
 from tillsight.llm.sharding import shard_documents
 from tillsight.llm.token_counts import lines, section_token_counts
 from tillsight.llm.vector_search import build_index, nearest
+from tillsight.llm.warc import normalised, read_pages, write_pages
+from tillsight.session import run_dir
 
 
 def rank_file() -> str:
@@ -99,3 +102,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     models = fit_languages(docs.where("not held_out").where("lang is not null"))
     return identify_languages(docs, models).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def hard_negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five positives of every hundredth vector.
+
+    Every seventh vector counts with the label after its own, as wrongly labelled rows do.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from web archives whose records can be read one by one."""
+    folder = run_dir(spark, "web_archives")
+    archives = write_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), f"{folder}/streams")
+    pages = read_pages(normalised(archives, f"{folder}/members"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
