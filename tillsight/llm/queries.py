@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.byte_bpe import decode_ids, encode_texts
+from tillsight.llm.collocations import collocations
 from tillsight.llm.hard_negatives import hard_negatives
 from tillsight.llm.language_id import fit_languages, identify_languages
 from tillsight.llm.license_scan import scan_licenses
@@ -120,3 +121,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = write_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), f"{folder}/streams")
     pages = read_pages(normalised(archives, f"{folder}/members"))
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best 2,000 phrases of each language."""
+    return collocations(_documents(spark, data_dir))
