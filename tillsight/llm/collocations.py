@@ -7,6 +7,8 @@ ever occurs inside one longer phrase.
 
 Stripes grow from the empty phrase, one word a pass.  A phrase can only be frequent if it is
 without its first and without its last word, so each pass skips what the one before ruled out.
+Pairs are the most numerous by far.  Adding them up by hash first, with a few bytes for each,
+leaves few rare ones to count by name.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ _CHUNK = 8 << 20
 _PARTS = {0: 1024, 1: 32}
 #: Bits that mark the hashes of frequent phrases; two phrases in one bit only cost time.
 _FILTER_BITS = 1 << 24
+#: Pairs are added up in so many slots, which tasks share out in ranges.
+_SLOTS, _RANGE = 1 << 26, 1 << 16
 
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 _STRIPE = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("total", pa.int64()), ("next", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
@@ -76,19 +80,63 @@ class _Grams:
 
 
 def _marked(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
-    at = h & np.uint64(_FILTER_BITS - 1)
+    at = h & np.uint64(64 * len(bits) - 1)
     return bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) != 0
 
 
-def _stripes(lang: str, data: bytes, n: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """Stripes of the phrases of ``n`` words in a chunk."""
-    grams = _Grams(lang, data)
-    longer, whole = grams.hashes(n + 1)
+def _possible(grams: _Grams, n: int, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the phrases of ``n`` words, and where one begins that holds only frequent shorter ones."""
+    h, whole = grams.hashes(n)
     at = np.flatnonzero(whole)
     if frequent is not None:
-        short, _ = grams.hashes(n)
-        known = _marked(frequent, short)
+        known = _marked(frequent, grams.hashes(n - 1)[0])
         at = at[known[at] & known[at + 1]]
+    return h, at
+
+
+def _pair_slots(lang: str, data: bytes, frequent: np.ndarray) -> pa.RecordBatch:
+    """How many pairs of words in a chunk fall into each slot, by range."""
+    h, at = _possible(_Grams(lang, data), 2, frequent)
+    slot, n = np.unique(h[at] & np.uint64(_SLOTS - 1), return_counts=True)
+    ranges, first = np.unique(slot // np.uint64(_RANGE), return_index=True)
+    offsets = pa.array(np.append(first, len(slot)).astype(np.int32))
+    small = [(slot % np.uint64(_RANGE)).astype(np.uint16).view(np.int16), n.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in small)], ["range", "slot", "n"])
+
+
+def _frequent_pairs(texts: DataFrame, frequent: np.ndarray, least: int) -> np.ndarray:
+    """Bits that mark the slots into which at least ``least`` pairs fall."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, sums = None, np.zeros(_RANGE, np.int64)
+
+        def bits() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"range": pa.array([current], pa.int32()), "bits": [np.packbits(sums >= least, bitorder="little").tobytes()]})
+
+        for batch in batches:
+            for at, slot, n in zip(batch["range"].to_pylist(), batch["slot"], batch["n"]):
+                if at != current:
+                    if current is not None:
+                        yield bits()
+                    current, sums[:] = at, 0
+                sums[slot.values.to_numpy().view(np.uint16)] += n.values.to_numpy()
+        if current is not None:
+            yield bits()
+
+    slots = _by_chunk(texts, lambda lang, data: _pair_slots(lang, data, frequent), "range int, slot array<short>, n array<int>")
+    found = slots.repartition("range").sortWithinPartitions("range").mapInArrow(add, "range int, bits binary").collect()
+    marked = np.zeros((_SLOTS // _RANGE, _RANGE // 8), np.uint8)
+    for r in found:
+        marked[r["range"]] = np.frombuffer(r["bits"], np.uint8)
+    return marked.reshape(-1).view(np.uint64)
+
+
+def _stripes(lang: str, data: bytes, n: int, frequent: np.ndarray | None, pairs: np.ndarray | None) -> pa.RecordBatch:
+    """Stripes of the phrases of ``n`` words in a chunk."""
+    grams = _Grams(lang, data)
+    longer, at = _possible(grams, n + 1, frequent)
+    if pairs is not None:
+        at = at[_marked(pairs, longer[at])]
     _, first, counts = np.unique(longer[at], return_index=True, return_counts=True)
     at = at[first]
     part = (grams.words[at + n] % np.uint64(_PARTS.get(n, 1))).astype(np.int32)
@@ -119,8 +167,8 @@ def _merged(stripes: pa.Table, least: int) -> pa.Table:
     return pa.table([*(stripes[k].take(pa.array(new)) for k in ("lang", "prefix", "part")), pa.array(total), *lists], schema=_STRIPE)
 
 
-def _count(texts: DataFrame, n: int, frequent: np.ndarray | None, least: int) -> DataFrame:
-    """A written table of the merged stripes of all phrases of ``n`` words."""
+def _by_chunk(texts: DataFrame, of_chunk, schema: str) -> DataFrame:
+    """What ``of_chunk(lang, data)`` gives for the texts of each language, in chunks."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
@@ -130,10 +178,17 @@ def _count(texts: DataFrame, n: int, frequent: np.ndarray | None, least: int) ->
                 held.setdefault(lang, []).append(text)
                 size[lang] = size.get(lang, 0) + len(text)
                 if size[lang] > _CHUNK:
-                    yield from (_stripes(lang, data, n, frequent) for data in _chunks(held.pop(lang)))
+                    yield from (of_chunk(lang, data) for data in _chunks(held.pop(lang)))
                     size[lang] = 0
         for lang, rest in held.items():
-            yield from (_stripes(lang, data, n, frequent) for data in _chunks(rest))
+            yield from (of_chunk(lang, data) for data in _chunks(rest))
+
+    return texts.mapInArrow(build, schema)
+
+
+def _count(texts: DataFrame, n: int, frequent: np.ndarray | None, least: int) -> DataFrame:
+    """A written table of the merged stripes of all phrases of ``n`` words."""
+    pairs = _frequent_pairs(texts, frequent, least) if n == 1 else None
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = None
@@ -148,7 +203,8 @@ def _count(texts: DataFrame, n: int, frequent: np.ndarray | None, least: int) ->
             yield from _merged(open_, least).to_batches()
 
     key = ["lang", "prefix", "part"]
-    dealt = texts.mapInArrow(build, _STRIPE_SQL).repartition(*key).sortWithinPartitions(*key)
+    built = _by_chunk(texts, lambda lang, data: _stripes(lang, data, n, frequent, pairs), _STRIPE_SQL)
+    dealt = built.repartition(*key).sortWithinPartitions(*key)
     return written(dealt.mapInArrow(merge, _STRIPE_SQL).where((F.size("n") > 0) | (F.col("prefix") == "")), f"stripes_{n}")
 
 
