@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from tillsight.llm.components import components
+from tests.llm.conftest import prose
 from tillsight.llm.near_duplicates import WordWeights, near_duplicates, similarity, weighted_shingles, word_weights
 
 
@@ -73,3 +74,12 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (3, 2), (None, 1)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_a_text_without_id_keeps_its_links(spark):
+    base = prose(3, 300).split()
+    texts = [" ".join(base)] + [" ".join(base[:i] + ["changed"] + base[i:]) for i in range(20, 290, 45)]
+    for first in (0, None):
+        docs = spark.createDataFrame([(first if i == 0 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+        found = near_duplicates(docs).collect()
+        assert len({r.class_id for r in found}) == 1 and sum(r.kept for r in found) == 1

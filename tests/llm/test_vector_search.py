@@ -35,3 +35,20 @@ def test_odd_vectors(spark):
     got = nearest(build_index(table, copies=6), table, k=5).collect()
     assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in got) == [(0, 1, 1, 1.0), (0, 2, 6, 0.0), (1, 1, 0, 1.0), (1, 2, 6, 0.0), (6, 1, 0, 0.0), (6, 2, 1, 0.0)]
     assert nearest(build_index(table.limit(0), copies=6), table.limit(0)).count() == 0
+
+
+def test_one_direction_and_close_directions(spark):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=16)
+    lengths = [(i, (centre * rng.uniform(0.1, 9)).tolist(), 0, 0) for i in range(200)]
+    table = spark.createDataFrame(lengths, "vec_id long, embedding array<double>, shard int, size int")
+    got = nearest(build_index(table, copies=6), table.where("vec_id % 50 = 0"), k=5).collect()
+    for q in range(0, 200, 50):
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == [i for i in range(6) if i != q][:5]
+
+    near = centre + rng.normal(size=(200, 16)) * 1e-4
+    table = spark.createDataFrame([(i, v.tolist(), 0, 0) for i, v in enumerate(near)], "vec_id long, embedding array<double>, shard int, size int")
+    got = nearest(build_index(table, copies=6), table.where("vec_id % 20 = 0"), k=5).collect()
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    hits = sum(r.vec_id in np.argsort(-(unit @ unit[r.query_id]) + 9 * (np.arange(200) == r.query_id))[:5] for r in got)
+    assert hits / 50 >= 0.9

@@ -165,19 +165,21 @@ def _count_grams(batches):
 def fit_languages(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", texts_per_language: int = 500, longest_text: int = 20_000) -> LanguageModels:
     """Learn one model per label from a bounded sample of labelled texts.
 
-    The sample holds at most ``texts_per_language`` different texts of each label, of at most
-    ``longest_text`` characters, in the order of a hash of the text.  A further fifth as many
+    The sample holds at most ``texts_per_language`` different texts of each label, in the order
+    of a hash of the text; of a longer text a passage of ``longest_text`` characters.  A further fifth as many
     set the limit of rejection: the bits that they usually need in the next best language, and
     at least what nearly all of them need in their own.  Rows without text or label are not used.
     """
     texts = labelled.select(F.col(label_col).cast("string").alias("language"), F.col(text_col).alias("text"))
-    texts = texts.where("language is not null").where(F.length("text").between(1, longest_text))
+    texts = texts.where("language is not null").where(F.length("text") > 0)
     keyed = texts.withColumn("key", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("language").orderBy("key"))
     most = texts_per_language + -(-texts_per_language // 5)
     chosen = keyed.select("language", "key").distinct().withColumn("place", place).where(F.col("place") <= most)
     sample = keyed.join(F.broadcast(chosen), ["language", "key"]).dropDuplicates(["language", "key"])
-    sample = sample.select("language", "text", (F.col("place") % 6 == 0).alias("held_back")).cache()
+    begin = F.pmod("key", F.greatest(F.lit(1), F.length("text") - longest_text + 1)) + 1
+    passage = F.substr("text", begin.cast("int"), F.lit(longest_text)).alias("text")
+    sample = sample.select("language", passage, (F.col("place") % 6 == 0).alias("held_back")).cache()
     grams = sample.where("not held_back").select("language", "text").mapInArrow(_count_grams, "language string, gram array<long>, n long")
     table = grams.groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()
     held_back = sample.where("held_back").select("language", "text").toArrow()

@@ -243,7 +243,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
 
     Returns one row per document: ``doc_id``, ``text_key`` (a digest of the text),
     ``class_id`` (the smallest id in its group) and ``kept`` (whether it is the document
-    with that id).  Groups are the connected components of the pairs found.
+    with that id; documents without id are only kept where all of the group lack one).  Groups are the connected components of the pairs found.
 
     Equal texts are first taken together, so a group of copies of any size costs one
     comparison.  In a band, all texts are compared with its pivot, the one that shares the
@@ -270,8 +270,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
 
     # The whole texts of those that share a band with another text, once each.
     alike = members.select("text_key").distinct()
-    wanted = texts.join(alike, "text_key", "left_semi").withColumnRenamed("first_id", "row_id")
-    bodies = rows.join(wanted, ["row_id", "text_key"], "left_semi").dropDuplicates(["text_key"]).select("text_key", "text")
+    wanted = texts.join(alike, "text_key", "left_semi").select("first_id", F.col("text_key").alias("first_key"))
+    first = (F.col("text_key") == F.col("first_key")) & F.col("row_id").eqNullSafe(F.col("first_id"))
+    bodies = rows.join(wanted, first, "left_semi").dropDuplicates(["text_key"]).select("text_key", "text")
     bodies = written(bodies, "alike_texts")
 
     def with_texts(pairs: DataFrame) -> DataFrame:
@@ -287,9 +288,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
 
     linked = components(links)
     roots = texts.join(linked, texts.text_key == linked.node, "left").select("text_key", "first_id", F.coalesce("root", "text_key").alias("root"))
-    groups = roots.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = roots.join(groups, "root").select("text_key", "class_id")
+    best = F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).alias("best")
+    groups = roots.groupBy("root").agg(best).select("root", F.col("best.first_id").alias("class_id"), F.col("best.text_key").alias("kept_key"))
+    classes = roots.join(groups, "root").select("text_key", "class_id", "kept_key")
     with_words = banded.where("bands is not null").select("row_id", "text_key").join(classes, "text_key")
-    out = with_words.select("row_id", "text_key", "class_id", F.expr("row_id <=> class_id").alias("kept"))
+    out = with_words.select("row_id", "text_key", "class_id", F.expr("row_id <=> class_id and text_key = kept_key").alias("kept"))
     alone = banded.where("bands is null").select("row_id", "text_key", F.col("row_id").alias("class_id"), F.lit(True).alias("kept"))
     return out.union(alone).withColumnRenamed("row_id", id_col)

@@ -119,17 +119,18 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, id_col: str = "doc_id",
 
     All rows and columns are kept; examples that many owners share stay in the text.
     """
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.unhex(F.md5(text_col)).alias("row_key"), F.col(text_col).alias("text"))
     live = scanned.select(F.col(id_col).alias("id_"), F.col("text_key").alias("key_"), F.filter("spans", lambda s: s.live).alias("live_")).where(F.size("live_") > 0).distinct()
-    same = F.col(id_col).eqNullSafe(F.col("id_")) & (F.unhex(F.md5(text_col)) == F.col("key_"))
+    same = F.col("row_id").eqNullSafe(F.col("id_")) & (F.col("row_key") == F.col("key_"))
     # The text up to each secret's start; a secret inside an earlier one adds nothing.
     done = F.aggregate(
         "live_",
         F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
         lambda acc, s: F.struct(
-            F.when(s.start >= acc["at"], F.concat(acc["out"], F.substring(text_col, acc["at"] + 1, s.start - acc["at"]), F.lit(PLACEHOLDER))).otherwise(acc["out"]).alias("out"),
+            F.when(s.start >= acc["at"], F.concat(acc["out"], F.substring("text", acc["at"] + 1, s.start - acc["at"]), F.lit(PLACEHOLDER))).otherwise(acc["out"]).alias("out"),
             F.greatest(acc["at"], s.stop).alias("at"),
         ),
-        lambda acc: F.concat(acc["out"], F.substring(text_col, acc["at"] + 1, F.length(text_col))),
+        lambda acc: F.concat(acc["out"], F.substring("text", acc["at"] + 1, F.length("text"))),
     )
-    clean = F.when(F.col("live_").isNull(), F.col(text_col)).otherwise(done)
-    return docs.join(live, same, "left").select(*(clean.alias(c) if c == text_col else F.col(c) for c in docs.columns))
+    clean = F.when(F.col("live_").isNull(), F.col("text")).otherwise(done)
+    return rows.join(live, same, "left").select(F.col("row").withField(text_col, clean).alias("row")).select("row.*")

@@ -59,6 +59,20 @@ def splitters(keyed: DataFrame, shards: int, tolerance: float = TOLERANCE) -> li
     return cuts
 
 
+def whole_groups(keyed: DataFrame, cuts: list[int], most: float) -> list[int]:
+    """Move cuts that part equal texts to the nearer end of them, if their size is at most ``most``."""
+    of = F.shiftright("key", _ROW_BITS)
+    at_cut = keyed.where(of.isin([c >> _ROW_BITS for c in cuts]))
+    parted = at_cut.groupBy(of.alias("of"), _part(F.col("key"), cuts).alias("part")).agg(F.sum("size").alias("size")).collect()  # a few rows for each cut
+    moved = []
+    for cut in cuts:
+        group = cut >> _ROW_BITS
+        below = sum(r["size"] for r in parted if r["of"] == group and r["part"] <= sum(c < cut for c in cuts))
+        size = sum(r["size"] for r in parted if r["of"] == group)
+        moved.append(cut if size > most else (group + (2 * below > size)) << _ROW_BITS)
+    return moved
+
+
 def _part(key: Column, edges: list[int]) -> Column:
     """How many of the sorted edges are at or below a key, by halving."""
     if not edges:
@@ -67,18 +81,20 @@ def _part(key: Column, edges: list[int]) -> Column:
     return F.when(key < edges[middle], _part(key, edges[:middle])).otherwise(_part(key, edges[middle + 1 :]) + middle + 1)
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE, largest_group: float = 0.25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Deal documents into shards of nearly equal bytes.
 
     A document's ``size`` is that of its text in UTF-8 and 16 bytes more; a null text is
     empty.  Adds ``size``, ``shard`` (from 0) and ``slot`` (from 0 in each shard, without
-    gaps).  Documents with equal texts are neighbours, and in one shard unless a cut must
-    part them.  Columns other than these are kept; only those asked for are moved.
+    gaps).  Documents with equal texts are neighbours, and in one shard unless they take
+    more than ``largest_group`` of one.  Columns other than these are kept; only those asked for are moved.
     """
     kept = [c for c in docs.columns if c not in ("size", "shard", "slot")]
     size = (F.coalesce(F.octet_length(text_col), F.lit(0)) + 16).cast("long")
     key = text_key(F.col(text_col), F.col(id_col))
-    cuts = splitters(written(docs.select(key.alias("key"), size.alias("size")), "shard_keys"), shards, tolerance)
+    keyed = written(docs.select(key.alias("key"), size.alias("size")), "shard_keys")
+    total = keyed.agg(F.sum("size")).first()[0] or 0
+    cuts = whole_groups(keyed, splitters(keyed, shards, tolerance), total / shards * largest_group)
     dealt = docs.select(*kept, size.alias("size"), key.alias("key_")).withColumn("shard", _part(F.col("key_"), cuts))
     slot = F.row_number().over(Window.partitionBy("shard").orderBy("key_", id_col)) - 1
     return dealt.withColumn("slot", slot.cast("long")).drop("key_")

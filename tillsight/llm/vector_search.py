@@ -140,16 +140,19 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, copies: int, id_col: str = "vec_id", vector_col: str = "embedding", shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """A written table of every different vector with its links inside its shard.
+    """A written table of every different direction with its links inside its shard.
 
     Returns ``shard``, ``size`` (of the vector), ``row`` (its number in the shard), ``links``,
-    ``v`` and ``ids``, the ``copies`` smallest ids of the rows with this vector.  Vectors of
+    ``v`` and ``ids``, the ``copies`` smallest ids of the rows with this direction, whatever
+    their length; ``v`` is the vector of the first.  Vectors of
     another length are in shards of their own.
     """
-    usable = _usable(vectors, id_col, vector_col).withColumn("size", F.size("v"))
-    place = F.row_number().over(Window.partitionBy("v").orderBy("id"))
+    longest = F.array_max(F.transform("v", F.abs))
+    direction = F.transform("v", lambda x: (x / longest).cast("float")).alias("direction")
+    usable = _usable(vectors, id_col, vector_col).select("*", F.size("v").alias("size"), direction)
+    place = F.row_number().over(Window.partitionBy("direction").orderBy("id"))
     distinct = usable.distinct().withColumn("place", place).where(F.col("place") <= copies)
-    distinct = written(distinct.groupBy("v", "size").agg(F.array_sort(F.collect_list("id")).alias("ids")), "distinct_vectors")
+    distinct = written(distinct.groupBy("direction", "size").agg(F.array_sort(F.collect_list("id")).alias("ids"), F.min_by("v", "id").alias("v")).drop("direction"), "distinct_vectors")
     shards = {r["size"]: -(-r["count"] // shard_rows) for r in distinct.groupBy("size").count().collect()}
     number = F.create_map(*(F.lit(x) for pair in shards.items() for x in pair)) if shards else F.lit(None).cast("map<int,int>")
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("v"), number[F.col("size")]).cast("int"))
@@ -192,9 +195,12 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
         lengths, norms = np.linalg.norm(v, axis=1), np.linalg.norm(q, axis=1)
         for first in range(0, len(q), 1024):
             rows, _ = graph.search(unit[first : first + 1024], max(beam, k + 1))
-            for i, found in enumerate(rows[:, : 4 * (k + 1)], first):
+            for i, found in enumerate(rows, first):
                 found = found[found >= 0]
                 scores = v[found] @ q[i] / (lengths[found] * norms[i])
+                # Each direction has at least one id, the query's own among them.
+                least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
+                found, scores = found[scores >= least], scores[scores >= least]
                 near = [(-score, x) for score, row in zip(scores.tolist(), found) for x in ids[row] if x != asks[i]]
                 out += [(asks[i], x, -score) for score, x in sorted(near)[:k]]
         return pa.table([pa.array(x) for x in zip(*out)] or [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names)
