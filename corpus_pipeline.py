@@ -20,14 +20,16 @@ from tillsight.llm.tables import written
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the labelled languages."""
-    return identify_languages(docs, fit_languages(docs)).where("not rejected").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return identify_languages(rows, fit_languages(docs)).where("not rejected").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal or similar texts."""
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id_"), F.col("text_key").alias("key_"))
-    same = F.col("doc_id").eqNullSafe(F.col("id_")) & F.unhex(F.md5("text")).eqNullSafe(F.col("key_"))
-    return docs.join(kept, same).dropDuplicates(["id_", "key_"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.unhex(F.md5("text")).alias("row_key"))
+    same = F.col("row_id").eqNullSafe(F.col("id_")) & F.col("row_key").eqNullSafe(F.col("key_"))
+    return rows.join(kept, same).dropDuplicates(["id_", "key_"]).select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
