@@ -131,3 +131,15 @@ def test_dbscan_matches_brute_force(points, arrays):
                 exp[i] = comp[nb].min()
         mine = got[got.g == g].sort_values("customer_id")["cluster"].to_numpy()
         assert (mine == exp).all(), (eps, ms)
+
+
+def test_ward_rounds_on_spark_equal_naive_ward(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "LAST_CLUSTERS", 120)
+    monkeypatch.setattr(hierarchy, "CELL_POINTS", 40)
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(250, 3)) * rng.choice([0.1, 1.0], (250, 1))
+    x[:4] = [[30, 0, 0], [30.5, 0, 0], [0, 40, 0], [0, 0, 50]]  # outliers, two of them a pair
+    x[100:120] = x[100]
+    table = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "customer_id long, " + ", ".join(f"{c} double" for c in hierarchy.Z_COLS))
+    labels = hierarchy.ward_clusters(table, k=40).toPandas().sort_values("customer_id")["cluster"].to_numpy()
+    assert all(len(set(labels[members])) == 1 for members in _naive_ward(x, 40)) and len(set(labels)) == 40

@@ -143,7 +143,7 @@ def segmentation_job(tx: DataFrame, out_dir: str, k: int = 8, seed: int = 42) ->
     customers = rfm.rfm_segments(tx).checkpoint(eager=True)
     points = clustering.standardize(customers, ["recency", "frequency", "monetary"]).checkpoint(eager=True)
     km = clustering.kmeans_labels(points, k=k, seed=seed).checkpoint(eager=True)
-    ward = hierarchy.ward_clusters(points, k=k, max_leaves=hierarchy.EXACT_MAX_LEAVES).checkpoint(eager=True)
+    ward = hierarchy.ward_clusters(points, k=k).checkpoint(eager=True)
     search, db = density.dbscan_search(points)
     write_report(search, f"{out_dir}/dbscan_search")
     if db is not None:

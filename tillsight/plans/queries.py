@@ -255,13 +255,13 @@ def kmeans_clusters(spark, data_dir):
 
 
 def ward_clusters(spark, data_dir):
-    from tillsight.operators.hierarchy import EXACT_MAX_LEAVES, ward_clusters as ward
+    from tillsight.operators.hierarchy import ward_clusters as ward
 
-    return ward(_points(spark, data_dir), max_leaves=EXACT_MAX_LEAVES)
+    return ward(_points(spark, data_dir))
 
 
 def approx_ward_clusters(spark, data_dir):
-    from tillsight.operators.hierarchy import ward_clusters as ward
+    from tillsight.operators.hierarchy import approx_ward_clusters as ward
 
     return ward(_points(spark, data_dir))
 
