@@ -26,8 +26,8 @@ from tillsight.llm.words import mixed, utf8, words
 
 #: Bytes of text whose stripes are built at once, about.
 _CHUNK = 8 << 20
-#: Stripes of short phrases hold many words and are split by word into so many parts.
-_PARTS = {0: 1024, 1: 32}
+#: The stripe of the empty phrase holds all words and is split by word into so many parts.
+_PARTS = {0: 1024}
 #: Bits that mark the hashes of frequent phrases; two phrases in one bit only cost time.
 _FILTER_BITS = 1 << 24
 #: Pairs are added up in so many slots, which tasks share out in ranges.
