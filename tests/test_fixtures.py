@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import coupon_harmonized, coupon_strict, title_case
-from tillsight.operators import classifier, clustering, density, hierarchy, profiles, reports, rfm, sampling, scoring
+from tillsight.operators import classifier, clustering, dense_cells, hierarchy, profiles, reports, rfm, sampling, scoring
 
 TX_SCHEMA = (
     "customer_id bigint, transaction_id bigint, transaction_date timestamp_ntz, gender string, location string, "
@@ -151,7 +151,7 @@ def test_ward_dbscan_silhouette_fixtures(spark):
     ward = hierarchy.ward_clusters(_points(spark, [0, 1, 4, 5, 20]), k=3).orderBy("customer_id").toPandas()
     c = ward["cluster"].tolist()
     assert c[0] == c[1] and c[2] == c[3] and len({c[0], c[2], c[4]}) == 3
-    db = density.dbscan_clusters(_points(spark, [0, 1, 2, 10, 11, 12, 50]), eps=1, min_samples=3)
+    db = dense_cells.dbscan_clusters(_points(spark, [0, 1, 2, 10, 11, 12, 50]), eps=1, min_samples=3)
     assert db.orderBy("customer_id").toPandas()["cluster"].tolist() == [0, 0, 0, 1, 1, 1, -1]
     pts = _points(spark, [0, 1, 4, 5]).withColumn("cluster", (F.col("customer_id") >= 2).cast("int"))
     assert math.isclose(clustering.silhouette_score(pts).first().silhouette, 0.746032, abs_tol=1e-6)

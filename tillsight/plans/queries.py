@@ -267,7 +267,7 @@ def approx_ward_clusters(spark, data_dir):
 
 
 def dbscan_clusters(spark, data_dir):
-    from tillsight.operators.density import dbscan_clusters as dbscan
+    from tillsight.operators.dense_cells import dbscan_clusters as dbscan
 
     return dbscan(_points(spark, data_dir), eps=0.5, min_samples=5)
 
