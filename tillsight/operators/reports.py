@@ -26,11 +26,9 @@ from tillsight.functions.columns import (
     weektype,
 )
 from tillsight.operators.ranking import exact_quantiles, ordered_index
+from tillsight.session import stored
 from tillsight.sources.tables import revenue_column
 
-# Most distinct categories a full town-by-category grid may span.
-MAX_GRID_CATEGORIES = 100_000
-
 
 def _dbl(c: Column) -> Column:
     return c.cast("double")
@@ -58,25 +56,15 @@ def _dimension(spark, values: list[str], name: str) -> DataFrame:
 def location_category_units(tx: DataFrame) -> DataFrame:
     """Units sold per town and category as a full grid, empty cells 0.
 
-    Units are pre-aggregated per (town, category); each town then carries a map
-    of its categories and is expanded over the category list, which is a small
-    dimension (checked against ``MAX_GRID_CATEGORIES``).
+    The lines are added up once per (town, category).  The grid is made from that small
+    table: every town with every category, which are exactly the rows of the result.
     """
     lines = tx.where(F.col("location").isNotNull() & F.col("product_category").isNotNull())
     pairs = lines.groupBy("location", "product_category").agg(_sum0("quantity").cast("bigint").alias("units"))
-    cats = [r[0] for r in pairs.select("product_category").distinct().collect()]
-    if len(cats) > MAX_GRID_CATEGORIES:
-        raise ValueError(f"{len(cats)} categories is too many for a full grid")
-    if not cats:
-        return pairs.select("location", "product_category", "units")
-    by_town = pairs.groupBy("location").agg(
-        F.map_from_entries(F.collect_list(F.struct("product_category", "units"))).alias("m")
-    )
-    cat_arr = F.array(*[F.lit(c) for c in sorted(cats)])
-    return by_town.select("location", F.explode(cat_arr).alias("product_category"), "m").select(
-        "location",
-        "product_category",
-        F.coalesce(F.col("m")[F.col("product_category")], F.lit(0)).cast("bigint").alias("units"),
+    pairs = stored(pairs, "town_categories")
+    grid = pairs.select("location").distinct().crossJoin(pairs.select("product_category").distinct())
+    return grid.join(pairs, ["location", "product_category"], "left").select(
+        "location", "product_category", F.coalesce("units", F.lit(0).cast("bigint")).alias("units")
     )
 
 
