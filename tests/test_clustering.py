@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillsight.operators import clustering, density, hierarchy, profiles
+from tillsight.operators import clustering, dense_cells, density, hierarchy, profiles
 from tillsight.plans import queries as q
 
 COLS = ["z_recency", "z_frequency", "z_monetary"]
@@ -65,6 +65,14 @@ def test_kmeans_is_converged_and_good(points, arrays):
     assert wss <= 1.05 * best
 
 
+def test_kmeans_settles_after_an_early_stop(points, arrays):
+    labels = clustering.kmeans_labels(points, restarts=1, max_iter=1).toPandas().sort_values("customer_id")["cluster"].to_numpy()
+    x = arrays[COLS].to_numpy()
+    means = np.stack([x[labels == c].mean(axis=0) for c in range(8)])
+    gaps = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
+    assert (gaps[np.arange(len(x)), labels] <= gaps.min(axis=1) * (1 + 1e-9)).all()
+
+
 def test_exact_silhouette_matches_numpy(points, arrays):
     labelled = profiles.stand_in_clusters(points)
     got = clustering.silhouette_score(labelled).first()
@@ -105,32 +113,56 @@ def test_ward_equals_naive_ward(spark, points):
     assert len({labels[members[0]] for members in expected}) == 8
 
 
-def test_dbscan_matches_brute_force(points, arrays):
-    x = arrays[COLS].to_numpy()
-    ids = arrays["customer_id"].to_numpy()
-    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+def _naive_dbscan(x, ids, eps, min_samples):
+    near = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2) <= eps * eps
+    core = near.sum(axis=1) >= min_samples
+    comp = -np.ones(len(x), int)
+    c = 0
+    for i in np.argsort(ids):
+        if core[i] and comp[i] < 0:
+            stack, comp[i] = [i], c
+            while stack:
+                j = stack.pop()
+                for k in np.nonzero(near[j] & core & (comp < 0))[0]:
+                    comp[k] = c
+                    stack.append(k)
+            c += 1
+    labels = comp.copy()
+    for i in np.nonzero(~core)[0]:
+        reached = comp[near[i] & core]
+        if len(reached):
+            labels[i] = reached.min()
+    return labels
+
+
+def test_dbscan_of_many_settings_equals_brute_force(points, arrays):
+    x, ids = arrays[COLS].to_numpy(), arrays["customer_id"].to_numpy()
     got = density.dbscan_labels(points, [0.4, 0.8], [3, 6]).toPandas()
     for g, (eps, ms) in enumerate([(0.4, 3), (0.4, 6), (0.8, 3), (0.8, 6)]):
-        near = d <= eps
-        core = near.sum(axis=1) >= ms
-        comp = -np.ones(len(x), int)
-        c = 0
-        for i in np.argsort(ids):
-            if core[i] and comp[i] < 0:
-                stack, comp[i] = [i], c
-                while stack:
-                    j = stack.pop()
-                    for k in np.nonzero(near[j] & core & (comp < 0))[0]:
-                        comp[k] = c
-                        stack.append(k)
-                c += 1
-        exp = np.where(core, comp, -1)
-        for i in np.nonzero(~core)[0]:
-            nb = np.nonzero(near[i] & core)[0]
-            if len(nb):
-                exp[i] = comp[nb].min()
         mine = got[got.g == g].sort_values("customer_id")["cluster"].to_numpy()
-        assert (mine == exp).all(), (eps, ms)
+        assert (mine == _naive_dbscan(x, ids, eps, ms)).all(), (eps, ms)
+
+
+@pytest.mark.parametrize("eps, min_samples", [(0.1, 4), (0.5, 5), (0.8, 1)])
+def test_dbscan_by_cells_equals_brute_force(points, arrays, eps, min_samples):
+    got = dense_cells.dbscan_clusters(points, eps, min_samples).toPandas().sort_values("customer_id")
+    assert (got["cluster"].to_numpy() == _naive_dbscan(arrays[COLS].to_numpy(), arrays["customer_id"].to_numpy(), eps, min_samples)).all()
+
+
+def test_dbscan_by_cells_links_dense_cells_by_inner_points(spark, monkeypatch):
+    """Two dense cells meet only away from their outermost points; cells of many customers are split."""
+    monkeypatch.setattr(dense_cells, "CHUNK_POINTS", 16)
+    rng = np.random.default_rng(3)
+    facing = np.repeat([[0.57, 0.0, 0.0], [1.3, 0.57, 0.57], [1.35, 0.0, 0.0]], [4, 2, 2], axis=0)
+    x = np.concatenate([facing, rng.uniform(7, 7.5, (300, 3)), np.full((50, 3), 12.0), rng.uniform(5, 14, (300, 3))])
+    ids = rng.permutation(len(x))
+    table = spark.createDataFrame([(int(i), *map(float, v)) for i, v in zip(ids, x)], "customer_id long, " + ", ".join(f"{c} double" for c in COLS))
+    got = dense_cells.dbscan_clusters(table, 1.0, 4).toPandas().set_index("customer_id")["cluster"].loc[ids].to_numpy()
+    assert (got == _naive_dbscan(x, ids, 1.0, 4)).all() and len(set(got[:8])) == 1 and got[0] >= 0
+
+
+def test_dbscan_by_cells_of_no_customers(points):
+    assert dense_cells.dbscan_clusters(points.limit(0)).count() == 0
 
 
 def test_ward_rounds_on_spark_equal_naive_ward(spark, monkeypatch):
