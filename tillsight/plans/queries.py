@@ -190,6 +190,12 @@ def purchase_intervals(spark, data_dir):
     return intervals(_tx(spark, data_dir))
 
 
+def revenue_change(spark, data_dir):
+    from tillsight.operators.revenue_change import revenue_change as change
+
+    return change(_tx(spark, data_dir))
+
+
 def cohort_retention(spark, data_dir):
     """Share of each first-purchase month's customers buying again in each later month."""
     from tillsight.operators.retention import cohort_retention as retention
