@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -77,3 +79,14 @@ def test_refreshed_segments_equal_scoring_all_lines_at_once(spark, scratch):
         FROM after a LEFT JOIN before b USING (customer_id) LEFT JOIN h USING (customer_id)""").df()
     assert (expected["new_sales"] > 0).any()
     assert not frames_equal(got, expected, ["customer_id"])
+
+
+def test_tax_return_counts_lines_once_and_keeps_the_rest(spark, scratch):
+    schema = "transaction_date timestamp_ntz, gst double, online_spend decimal(18,2), offline_spend decimal(18,2)"
+    day, inf = dt.datetime(2022, 3, 31, 23), float("inf")
+    rows = [(day, 18.0, 100, 0), (day, 18.0, 100, 0), (day, 0.18, 50, 50), (day, 0.05, 10, 0), (None, None, 1, 1), (day, inf, 1, 1), (day, 0.05, None, 1)]
+    table = spark.createDataFrame([(d, g, *[None if v is None else Decimal(v) for v in spends]) for d, g, *spends in rows], schema)
+    got = jobs.tax_return_job(table, f"{scratch}/tax").orderBy("rate").collect()
+    assert [tuple(r) for r in got] == [("2022-03", 0.05, 1, 10.0, 0.5), ("2022-03", 0.18, 2, 200.0, 36.0)]
+    left = spark.read.parquet(f"{scratch}/tax/left_out")
+    assert sorted(r.lacks for r in left.collect()) == ["date, rate", "rate", "taxable value"]

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import month_year, weekday_name, weektype
-from tillsight.operators import classifier, clustering, density, hierarchy, profiles, reports, rfm, sampling
+from tillsight.operators import classifier, clustering, density, hierarchy, profiles, reports, rfm, sampling, tax_return
 from tillsight.operators import scoring, segments
+from tillsight.session import stored
 from tillsight.sources.csv_files import ingest_csv_lines, write_ingested, write_lines, write_report
 from tillsight.sources.tables import revenue_column
 
@@ -255,3 +256,16 @@ def refresh_segments_job(history: DataFrame, export_lines: DataFrame, out_dir: s
     )
     customers.write.parquet(f"{out_dir}/customers")
     return spark.read.parquet(f"{out_dir}/customers")
+
+
+def tax_return_job(tx: DataFrame, out_dir: str) -> DataFrame:
+    """Write the tax return and, apart from it, the lines that can't be declared.
+
+    ``{out_dir}/return`` has a row for each month and rate; ``{out_dir}/left_out`` has the
+    lines without date, rate or taxable value, and says in ``lacks`` what each is missing.
+    Returns the tax return.
+    """
+    lines = stored(tax_return.taxed_lines(tx), "tax_lines")
+    lines.where("lacks IS NOT NULL").select(*tx.columns, "lacks").write.parquet(f"{out_dir}/left_out")
+    tax_return.tax_return(lines).write.parquet(f"{out_dir}/return")
+    return tx.sparkSession.read.parquet(f"{out_dir}/return")

@@ -468,6 +468,13 @@ def refresh_segments_job(spark, data_dir):
     return jobs.refresh_segments_job(_tx(spark, data_dir), read_table(spark, data_dir, CSV_DROPS), run_dir(spark, "refresh_segments"))
 
 
+def tax_return_job(spark, data_dir):
+    from tillsight.plans import jobs
+    from tillsight.session import run_dir
+
+    return jobs.tax_return_job(_tx(spark, data_dir), run_dir(spark, "tax_return"))
+
+
 def trained_model_dir(spark, data_dir) -> str:
     """Folder of the classifier trained on these tables, training it on first use.
 
