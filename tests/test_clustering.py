@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillsight.operators import clustering, dense_cells, density, hierarchy, profiles
+from tillsight.operators import clustering, dense_cells, density, distance_sums, hierarchy, profiles
 from tillsight.plans import queries as q
 
 COLS = ["z_recency", "z_frequency", "z_monetary"]
@@ -175,3 +175,17 @@ def test_ward_rounds_on_spark_equal_naive_ward(spark, monkeypatch):
     table = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "customer_id long, " + ", ".join(f"{c} double" for c in hierarchy.Z_COLS))
     labels = hierarchy.ward_clusters(table, k=40).toPandas().sort_values("customer_id")["cluster"].to_numpy()
     assert all(len(set(labels[members])) == 1 for members in _naive_ward(x, 40)) and len(set(labels)) == 40
+
+
+def test_silhouette_of_distant_groups_without_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(distance_sums, "BOX_POINTS", 256)
+    rng = np.random.default_rng(5)
+    centres = np.array([[0.0, 0, 0], [40, 0, 0], [0, 60, 5]])
+    labels = np.repeat([3, 7, -1], 700)
+    x = centres[np.repeat([0, 1, 2], 700)] + rng.normal(size=(2100, 3)) * [1, 1, 0]
+    # One point in five has another group's label, so no score is simply near 1.
+    labels = np.where(rng.random(2100) < 0.2, rng.permutation(labels), labels)
+    rows = [(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, labels))]
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double, cluster int")
+    got = clustering.silhouette_score(points).first()
+    assert abs(got.silhouette - _silhouette(x, labels)) < 1e-8 and (got.n_points, got.n_clusters) == (2100, 3)
