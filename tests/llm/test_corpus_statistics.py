@@ -38,6 +38,13 @@ def test_taken_words_meet_the_targets(odd_docs, odd_rows):
     assert all(abs(taken[s] - target[s]) <= largest[s] for s in target)
 
 
+def test_places_number_all_reads_by_position(odd_docs):
+    rows = training_positions(odd_docs).collect()
+    reads = sorted(read for r in rows for read in zip(r.places, r.positions, strict=True))
+    assert [place for place, _ in reads] == list(range(sum(r.repeats for r in rows)))
+    assert [position for _, position in reads] == sorted(position for _, position in reads)
+
+
 def test_training_order_repeats_whole_documents(odd_docs, odd_rows):
     places = training_positions(odd_docs)
     ordered = in_training_order(odd_docs, places)
