@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tillsight.operators.cleaning import clean_transactions
 from tillsight.operators.ranking import add_buckets, ordered_index
 
+LINES = """customer_id long, transaction_id long, transaction_date timestamp_ntz, location string, latitude string,
+    longitude string, coupon_status string, gst double, online_spend decimal(18,2), offline_spend decimal(18,2)"""
+
 
 def test_ranking_cuts_middling_tables_too(spark):
     rows = spark.range(150_000).select((F.col("id") * 7919 % 150_000).alias("v"))
     assert add_buckets(rows, [("v", True)], 150_000)[1] > 1
     ranked = ordered_index(rows, [("v", True)], index_col="r")
     assert ranked.count() == 150_000 and ranked.where("r <> v + 1").isEmpty()
+
+
+def test_lines_are_dealt_out_before_copies_are_looked_for(spark):
+    lines = spark.createDataFrame([], LINES)
+    for df in (clean_transactions(lines),):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")

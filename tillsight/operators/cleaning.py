@@ -15,7 +15,8 @@ def clean_transactions(tx: DataFrame) -> DataFrame:
     spelling, and tax rates given as percents become fractions.  Lines are compared as they
     were delivered, so those that only cleaning makes equal stay apart.
     """
-    once = tx.groupBy(*tx.columns).agg(F.count("*").alias("copies"))
+    # Few lines have copies, so adding them up before they are dealt out would only fill memory.
+    once = tx.repartition(*tx.columns).groupBy(*tx.columns).agg(F.count("*").alias("copies"))
     town = strip_ws("location")
     return once.withColumns({
         "location": F.when(town != "", town),
