@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import clean_transactions
 from tillsight.operators.ranking import add_buckets, ordered_index
+from tillsight.operators.tax_return import taxed_lines
 
 LINES = """customer_id long, transaction_id long, transaction_date timestamp_ntz, location string, latitude string,
     longitude string, coupon_status string, gst double, online_spend decimal(18,2), offline_spend decimal(18,2)"""
@@ -20,6 +21,6 @@ def test_ranking_cuts_middling_tables_too(spark):
 
 def test_lines_are_dealt_out_before_copies_are_looked_for(spark):
     lines = spark.createDataFrame([], LINES)
-    for df in (clean_transactions(lines),):
+    for df in (clean_transactions(lines), taxed_lines(lines)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")

@@ -15,7 +15,8 @@ def taxed_lines(tx: DataFrame) -> DataFrame:
     names the missing parts of a line that can't be declared and is null for the others.
     """
     rate = F.when(F.abs("gst") < F.lit(float("inf")), F.when(F.col("gst") > 1, F.col("gst") / 100).otherwise(F.col("gst")))
-    lines = tx.distinct().withColumns({
+    # Few lines have copies, so looking for them before lines are dealt out would only fill memory.
+    lines = tx.repartition(*tx.columns).distinct().withColumns({
         "month_year": month_year(), "rate": F.round(rate, 4), "taxable": F.col("online_spend") + F.col("offline_spend"),
     })
     needed = {"transaction_date": "date", "rate": "rate", "taxable": "taxable value"}
