@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import clean_transactions
+from tillsight.operators.migration import monthly_customer_metrics
 from tillsight.operators.ranking import add_buckets, ordered_index
 from tillsight.operators.tax_return import taxed_lines
 
@@ -12,6 +13,11 @@ LINES = """customer_id long, transaction_id long, transaction_date timestamp_ntz
     longitude string, coupon_status string, gst double, online_spend decimal(18,2), offline_spend decimal(18,2)"""
 
 
+def _plan(df) -> str:
+    """The physical plan, last step first."""
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_ranking_cuts_middling_tables_too(spark):
     rows = spark.range(150_000).select((F.col("id") * 7919 % 150_000).alias("v"))
     assert add_buckets(rows, [("v", True)], 150_000)[1] > 1
@@ -24,3 +30,8 @@ def test_lines_are_dealt_out_before_copies_are_looked_for(spark):
     for df in (clean_transactions(lines), taxed_lines(lines)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_quiet_months_are_filled_in_last(spark):
+    plan = _plan(monthly_customer_metrics(spark.createDataFrame([], LINES)))
+    assert plan.index("Generate") < plan.index("Aggregate")

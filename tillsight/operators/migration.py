@@ -48,37 +48,41 @@ def monthly_customer_metrics(tx: DataFrame) -> DataFrame:
     )
     new_sales = per_sale.groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("new_sales"))
     last_month = dated.select(F.max(month)).scalar()
-    first = per_month.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    grid = first.select(
-        "customer_id",
-        F.explode(F.sequence("first_month", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
     kinds = {f.name: f.dataType for f in per_month.schema.fields}
 
     def empty(name: str):
         return F.lit(None).cast(kinds.get(name, "bigint")).alias(name)
 
-    rows = (
-        grid.select("customer_id", "month", empty("last_purchase"), empty("spend"), empty("new_sales"))
-        .unionByName(per_month.select("customer_id", "month", "last_purchase", "spend", empty("new_sales")))
-        .unionByName(
-            new_sales.select("customer_id", "month", empty("last_purchase"), empty("spend"), "new_sales")
-        )
+    rows = per_month.select("customer_id", "month", "last_purchase", "spend", empty("new_sales")).unionByName(
+        new_sales.select("customer_id", "month", empty("last_purchase"), empty("spend"), "new_sales")
     )
-    monthly = rows.groupBy("customer_id", "month").agg(
+    active = rows.groupBy("customer_id", "month").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.sum("spend").alias("spend"),
         F.sum("new_sales").alias("new_sales"),
     )
-    # A customer's window holds one row per month, however many lines they have.
-    upto = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    snapshot = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
-    return monthly.select(
-        "month",
+    # A customer's window holds one row per month with a sale, however many lines they have.
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    upto = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    totals = active.select(
         "customer_id",
-        whole_days(F.max("last_purchase").over(upto), snapshot).cast("bigint").alias("recency"),
+        "month",
+        F.max("last_purchase").over(upto).alias("last_purchase"),
         F.coalesce(F.sum("new_sales").over(upto), F.lit(0)).cast("bigint").alias("frequency"),
         F.coalesce(F.sum("spend").over(upto), F.lit(0)).cast("double").alias("monetary"),
+        F.add_months(F.lead("month").over(by_month), -1).alias("until"),
+    )
+    # Totals stay as they are until the next month with a sale.  The months between are filled
+    # in last, so that no step before has to hold them.
+    months = F.sequence("month", F.coalesce("until", last_month), F.expr("INTERVAL 1 MONTH"))
+    filled = totals.withColumn("month", F.explode(months))
+    snapshot = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
+    return filled.select(
+        "month",
+        "customer_id",
+        whole_days(F.col("last_purchase"), snapshot).cast("bigint").alias("recency"),
+        "frequency",
+        "monetary",
     )
 
 
