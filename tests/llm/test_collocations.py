@@ -50,3 +50,10 @@ def test_equals_counting_all_phrases(spark, monkeypatch):
 
 def test_no_texts(spark):
     assert c.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_chunk_gives_no_more_rows_than_parts():
+    text = " ".join(f"w{i}" for i in range(20_000)).encode()
+    counts = c._counts("en", text, 2, None, None)
+    assert counts.num_rows <= 1024
+    assert sum(counts["total"].to_pylist()) == len(counts["phrase"].flatten()) == 19_999
