@@ -228,3 +228,30 @@ def test_request_validation_fixtures(spark):
     f = scoring.request_features(scoring.validate_requests(req)).orderBy("request_id").first()
     assert (f.recency, f.frequency, f.monetary, f.avg_order_value, f.tenure_days, f.online_ratio) == (
         7.0, 4.0, 100.0, 25.0, 7.0, 0.0)
+
+
+def test_request_drift_uses_stored_customers_and_counts_valid_requests(edge_tx, spark, scratch):
+    edge_tx.write.parquet(f"{scratch}/lines")
+    tx = spark.read.parquet(f"{scratch}/lines")
+    requests = [
+        (1, "2024-01-01", "2024-01-11", "1", "500"),
+        (1, "2024-01-01", "2024-01-11", "1", "500"),
+        (2, None, "2024-01-11", "1", "500"),
+        (3, "2024-01-01", "2024-01-11", "many", None),
+    ]
+    schema = "request_id bigint, last_purchase_date string, snapshot_date string, frequency string, monetary string"
+    validated = scoring.validate_requests(spark.createDataFrame(requests, schema))
+    drift = scoring.request_drift(validated, tx)
+    # Neither the lines nor the texts of the requests are gone through again for the bands.
+    assert not set(drift.inputFiles()) & set(tx.inputFiles())
+    plan = drift._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and "RLIKE" in step]
+
+    got = {(r.metric, r.band): (r.customers, r.requests) for r in drift.collect()}
+    filled = {("recency", 1): (1, 0), ("recency", 2): (0, 2), ("recency", 5): (1, 0), ("frequency", 1): (1, 2),
+              ("frequency", 5): (1, 0), ("monetary", 1): (1, 0), ("monetary", 5): (1, 2)}
+    assert got == {(m, b): filled.get((m, b), (0, 0)) for m in ("recency", "frequency", "monetary") for b in range(1, 6)}
+
+    rejected = scoring.request_drift(validated.where("error is not null"), tx).collect()
+    assert len(rejected) == 15 and all(r.requests == 0 and r.request_share is None and r["shift"] is None for r in rejected)
+    assert scoring.request_drift(validated, tx.where("transaction_date is null")).isEmpty()

request_drift: work out customers and requests once

Symptom: request_drift went through the transaction lines 14 times for 15 result rows, since the customers were worked out again for each step of the quintile cuts and once more for the bands; a filter also parsed the texts of each request many times.
Evidence: over 3.5 million lines and 200,000 requests it read 49.8 million rows, wrote 249 MB of shuffle data and took 344 CPU seconds per GB of input.
Fix: the scored customers are stored once, and both the cuts and the bands read them from there; rfm_quintile_cuts alone stores them as well. Rejected requests now count 0 instead of being filtered out.
Effect: at 1 GB of input CPU 982 -> 440 s, shuffle 2.58 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 0.66 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3765 -> 965 s, shuffle 17.09 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 22.56 -> 3.91 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 976 -> 502 s, shuffle 2.85 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 0.64 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.ranking import exact_quantiles, interpolate, ordered_index
+from tillsight.session import stored
 from tillsight.sources.tables import strict_total_column
 
 QUINTILE_PROBS = (0.2, 0.4, 0.6, 0.8)
@@ -109,12 +110,15 @@ def quintile_cuts(scored: DataFrame, columns=("recency", "frequency", "monetary"
     return exact_quantiles(scored, list(columns), QUINTILE_PROBS)
 
 
-def rfm_quintile_cuts(tx: DataFrame) -> DataFrame:
+def rfm_quintile_cuts(tx: DataFrame, scored: DataFrame | None = None) -> DataFrame:
     """The four quintile cuts of recency, frequency and monetary over scored customers.
 
     Columns: metric, q20, q40, q60, q80 (doubles).  No rows without customers.
+    ``scored`` are the scored customers of ``tx``, if they are stored already; the cuts take
+    several passes over them.
     """
-    scored = scored_customers(rfm_metrics(tx))
+    if scored is None:
+        scored = stored(scored_customers(rfm_metrics(tx)), "scored_customers")
     cuts = quintile_cuts(scored)
     rows = [
         (m, *[interpolate(lo, hi, fr) for lo, hi, fr in cuts[m]])
