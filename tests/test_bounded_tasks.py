@@ -32,6 +32,17 @@ def test_lines_are_dealt_out_before_copies_are_looked_for(spark):
         assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+def test_cleaned_lines_of_a_sale_travel_together(spark):
+    sale = [(1, 7, "2024-01-01", "North"), (1, 7, "2024-01-01", "North"), (1, 7, "2024-01-01", " North"), (None, None, None, None), (None, None, None, None)]
+    texts = spark.createDataFrame(sale, "customer_id long, transaction_id long, transaction_date string, location string")
+    lines = texts.select(*[(F.col(c) if c in texts.columns else F.lit(None)).cast(kind).alias(c) for c, kind in spark.createDataFrame([], LINES).dtypes])
+    cleaned = clean_transactions(lines)
+    exchange = [step for step in cleaned._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in step]
+    assert len(exchange) == 1 and "location" not in exchange[0] and "transaction_id" in exchange[0]
+    got = sorted((r.customer_id or 0, r.location or "", r.copies) for r in cleaned.collect())
+    assert got == [(0, "", 2), (1, "North", 1), (1, "North", 2)]
+
+
 def test_quiet_months_are_filled_in_last(spark):
     plan = _plan(monthly_customer_metrics(spark.createDataFrame([], LINES)))
     assert plan.index("Generate") < plan.index("Aggregate")

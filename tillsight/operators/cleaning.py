@@ -16,7 +16,9 @@ def clean_transactions(tx: DataFrame) -> DataFrame:
     were delivered, so those that only cleaning makes equal stay apart.
     """
     # Few lines have copies, so adding them up before they are dealt out would only fill memory.
-    once = tx.repartition(*tx.columns).groupBy(*tx.columns).agg(F.count("*").alias("copies"))
+    # Lines of one sale stay side by side, as what they have in common takes little space when compressed.
+    dealt = tx.repartition("customer_id", "transaction_id", "transaction_date")
+    once = dealt.groupBy(*tx.columns).agg(F.count("*").alias("copies"))
     town = strip_ws("location")
     return once.withColumns({
         "location": F.when(town != "", town),
