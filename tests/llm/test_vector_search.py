@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tillsight.llm.vector_search import build_index, nearest
+from tillsight.llm.vector_search import _direction, build_index, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, shard int, size int"
 
@@ -52,3 +52,11 @@ def test_one_direction_and_close_directions(spark):
     unit = near / np.linalg.norm(near, axis=1, keepdims=True)
     hits = sum(r.vec_id in np.argsort(-(unit @ unit[r.query_id]) + 9 * (np.arange(200) == r.query_id))[:5] for r in got)
     assert hits / 50 >= 0.9
+
+
+def test_direction_finds_the_largest_number_once(spark):
+    rows = [([3.0, -6.0],), ([-1e300, 5e299],), ([1e-300, 0.0],), ([-0.5],)]
+    found = spark.createDataFrame(rows, "v array<double>").select(_direction("v").alias("d"))
+    assert [r.d for r in found.collect()] == [[0.5, -1.0], [-1.0, 0.5], [1.0, 0.0], [-1.0]]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_max") == 1 and "/ array_max" not in plan
