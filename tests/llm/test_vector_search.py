@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tillsight.llm.vector_search import _direction, build_index, nearest
+from tillsight.llm.vector_search import LINKS, RELAXED, Graph, _direction, build_index, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, shard int, size int"
 
@@ -60,3 +60,36 @@ def test_direction_finds_the_largest_number_once(spark):
     assert [r.d for r in found.collect()] == [[0.5, -1.0], [-1.0, 0.5], [1.0, 0.0], [-1.0]]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_max") == 1 and "/ array_max" not in plan
+
+
+def _clustered(rows: int) -> np.ndarray:
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(8, 16))[rng.integers(0, 8, rows)] + rng.normal(size=(rows, 16)) * 0.3
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+
+def test_search_compares_a_query_with_a_vector_once(monkeypatch):
+    vectors = _clustered(600)
+    graph, compared, einsum = Graph(vectors).build(), [], np.einsum
+
+    def counted(*args):
+        compared.append(einsum(*args).size)
+        return einsum(*args)
+
+    monkeypatch.setattr(np, "einsum", counted)
+    rows, near = graph.search(vectors[:50], 256)
+    assert 0 < sum(compared) <= 50 * 600
+    assert (rows[:, 0] == np.arange(50)).all() and (np.diff(near, axis=1) <= 0).all()
+
+
+def test_links_are_the_nearest_not_hidden_by_nearer_links():
+    vectors = _clustered(300)
+    graph, cosines = Graph(vectors), vectors @ vectors.T
+    candidates = np.random.default_rng(6).permuted(np.tile(np.arange(-1, 299), (20, 1)), axis=1)[:, :200]
+    got = graph._pruned(np.arange(20), candidates, np.take_along_axis(cosines[:20], candidates, 1))
+    for row in range(20):
+        kept = []
+        for c in sorted(set(candidates[row].tolist()) - {-1, row}, key=lambda c: -cosines[row, c]):
+            if len(kept) < LINKS and all(RELAXED**2 * (1 - cosines[k, c]) > 1 - cosines[row, c] for k in kept):
+                kept.append(c)
+        assert got[row].tolist() == kept + [-1] * (LINKS - len(kept))
